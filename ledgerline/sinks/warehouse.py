@@ -48,8 +48,14 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.save()
 
-    def overwrite(self, df: DataFrame, table: str) -> None:
-        self._writer(df, table).mode("overwrite").save()
+    def overwrite_table(
+        self, df: DataFrame, table: str, partition_by: list[str] | None = None
+    ) -> None:
+        """Replace the whole table with ``df``."""
+        w = self._writer(df, table).mode("overwrite")
+        if partition_by and self.root is not None:
+            w = w.partitionBy(*partition_by)
+        w.save()
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched."""
