@@ -31,7 +31,7 @@ def norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,10 +41,31 @@ def norm(v):
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return float(f"{float(v):.9g}")
+        return float(v)
+    return v
+
+
+def _shape(v):
+    """The row with every float replaced by a marker, to pair rows before comparing."""
+    if isinstance(v, float):
+        return ("<float>",)
+    if isinstance(v, tuple):
+        return tuple(_shape(x) for x in v)
     return v
 
 
+def _close(a, b, rel=1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return repr(_shape(row)), repr(row)
+
+
 def spark_rows(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
@@ -52,11 +73,10 @@ def spark_rows(df):
 def assert_same(df, source: str, sql: str):
     cols, rows = duck(source, sql)
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
-    got = Counter(spark_rows(df))
-    want = Counter(tuple(norm(x) for x in r) for r in rows)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
-    )
+    got = sorted(spark_rows(df), key=_sort_key)
+    want = sorted((tuple(norm(x) for x in r) for r in rows), key=_sort_key)
+    if Counter(map(_sort_key, got)) == Counter(map(_sort_key, want)):
+        return
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
