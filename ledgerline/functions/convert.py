@@ -1,7 +1,8 @@
 """Strict value conversion.
 
 Each converter returns ``(value, failed)``: the converted column and a boolean column that
-is true when a non-NULL input does not convert. Loads turn a failure into a job error with
+is true when a non-NULL input does not convert, or None when the input type cannot fail
+(then no check is built at all). Loads turn a failure into a job error with
 :func:`or_fail`; the quarantining feed keeps the row and reports the column instead.
 
 Typed input converts by cast (a no-op when the type already matches). Text input is parsed
@@ -33,43 +34,50 @@ def _failed(raw: Column, value: Column) -> Column:
     return raw.isNotNull() & value.isNull()
 
 
-def to_long(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def to_long(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     if isinstance(dtype, T.StringType):
         value = F.when(raw.rlike(LONG_TEXT), F.trim(raw).try_cast("long"))
         return value, _failed(raw, value)
-    value = raw.cast("long")
-    return value, F.lit(False)
+    if isinstance(dtype, T.LongType):
+        return raw, None
+    return raw.cast("long"), None
 
 
-def to_double(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def to_double(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     if isinstance(dtype, T.StringType):
         value = F.when(raw.rlike(DOUBLE_TEXT), F.trim(raw).try_cast("double"))
         return value, _failed(raw, value)
-    return raw.cast("double"), F.lit(False)
+    if isinstance(dtype, T.DoubleType):
+        return raw, None
+    return raw.cast("double"), None
 
 
-def to_date(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def to_date(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     if isinstance(dtype, T.DateType):
-        return raw, F.lit(False)
+        return raw, None
     text = raw.cast("string")
     value = F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
     return value, _failed(raw, value)
 
 
-def to_timestamp(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def to_timestamp(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     if isinstance(dtype, T.TimestampType):
-        return raw, F.lit(False)
+        return raw, None
     if isinstance(dtype, T.StringType):
         seconds, failed = to_long(raw, dtype)
         return F.timestamp_seconds(seconds), failed
+    if isinstance(dtype, T.LongType):
+        return F.timestamp_seconds(raw), None
     if isinstance(dtype, _NUMERIC):
-        return F.timestamp_seconds(raw.cast("long")), F.lit(False)
+        return F.timestamp_seconds(raw.cast("long")), None
     seconds = raw.cast("string").try_cast("long")
     return F.timestamp_seconds(seconds), _failed(raw, seconds)
 
 
-def to_text(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    return trim_spaces(raw), F.lit(False)
+def to_text(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
+    if isinstance(dtype, T.StringType):
+        return F.trim(raw), None
+    return trim_spaces(raw), None
 
 
 CONVERTERS = {
@@ -81,13 +89,15 @@ CONVERTERS = {
 }
 
 
-def convert(kind: str, raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def convert(kind: str, raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     """Convert ``raw`` of Spark type ``dtype`` to the clean type of ``kind``."""
     return CONVERTERS[kind](raw, dtype)
 
 
-def or_fail(value: Column, failed: Column, raw: Column, table: str, column: str) -> Column:
+def or_fail(value: Column, failed: Column | None, raw: Column, table: str, column: str) -> Column:
     """Fail the job when a value does not convert; otherwise pass the value through."""
+    if failed is None:
+        return value
     message = F.concat(
         F.lit(f"{table}: value of `{column}` does not convert: '"),
         raw.cast("string"),

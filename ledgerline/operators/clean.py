@@ -20,10 +20,11 @@ def converted_columns(df: DataFrame, spec: TableSpec, strict: bool = True) -> li
 
     With ``strict`` a value that does not convert fails the job; otherwise it is NULL.
     """
+    schema = df.schema
     out = []
     for f in spec.fields:
         raw = F.col(f.raw)
-        value, failed = convert(f.kind, raw, df.schema[f.raw].dataType)
+        value, failed = convert(f.kind, raw, schema[f.raw].dataType)
         if strict:
             value = or_fail(value, failed, raw, spec.name, f.raw)
         out.append(value.alias(f.name))
@@ -32,10 +33,14 @@ def converted_columns(df: DataFrame, spec: TableSpec, strict: bool = True) -> li
 
 def parse_errors(df: DataFrame, spec: TableSpec) -> Column:
     """Names of the columns whose non-NULL value does not convert, in spec order."""
+    schema = df.schema
     flags = []
     for f in spec.fields:
-        _, failed = convert(f.kind, F.col(f.raw), df.schema[f.raw].dataType)
-        flags.append(F.when(failed, F.lit(f.raw)))
+        _, failed = convert(f.kind, F.col(f.raw), schema[f.raw].dataType)
+        if failed is not None:
+            flags.append(F.when(failed, F.lit(f.raw)))
+    if not flags:
+        return F.array().cast("array<string>")
     return F.array_compact(F.array(*flags))
 
 

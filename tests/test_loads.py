@@ -105,7 +105,11 @@ def test_restart_skips_done_days_and_replaces_a_cut_off_day(spark, sf001, scratc
 def test_restart_stops_at_first_failing_day(spark, sf001, scratch):
     wh = Warehouse(root=scratch)
     with pytest.raises(GateError):
-        loads.transactions_load_restart(spark, sf001, "2026-01-01", "2026-01-10", warehouse=wh)
+        loads.transactions_load_restart(
+            spark, sf001, "2026-01-01", "2026-01-10", warehouse=wh, raise_on_failure=True
+        )
+    stopped = loads.transactions_load_restart(spark, sf001, "2026-01-01", "2026-01-10", warehouse=wh)
+    assert stopped.count() > 0
     ledger = wh.read(spark, "_TRANSACTIONS_COMPLETED_DAYS", LEDGER_SCHEMA).collect()
     assert max(r.day for r in ledger) < dt.date(2026, 1, 4)
     again = loads.transactions_load_restart(spark, sf001, "2026-01-01", "2026-01-03", warehouse=wh)
