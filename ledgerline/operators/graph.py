@@ -3,16 +3,16 @@
 Every iteration is a few joins and grouped aggregates; its result is staged in the
 shared scratch folder, which cuts the lineage (plans do not grow with the iteration count)
 and makes a lost executor cost one iteration's recomputation at most. Convergence is
-decided from one aggregate row per iteration. Joins from node state to edges are salted,
-because hub addresses carry a large share of all edges.
+decided from one aggregate row per iteration. Joins from node state to edges salt the hub
+addresses (found once, at most a bounded number), which carry a large share of all edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import salted_join
+from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.staging import stage
 
 
@@ -29,18 +29,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         "cc-edges",
     )
     labels = stage(nodes.select("node", F.col("node").alias("label")).distinct(), "cc-labels")
+    hubs = stage(hot_keys(both, ["src"]), "cc-hubs")
     for _ in range(max_iterations):
         from_neighbours = salted_join(
-            both, labels.withColumnRenamed("node", "src"), ["src"], spread_by=["dst"]
+            both, labels.withColumnRenamed("node", "src"), ["src"], spread_by=["dst"], hot=hubs
         ).select(F.col("dst").alias("node"), "label")
         proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = proposed.alias("p").join(
+        # Every node of a large component carries the same label: salt the label lookup.
+        proposed = stage(proposed, "cc-proposed")
+        pointers = proposed.withColumnRenamed("label", "lnode")
+        jumped = salted_join(
+            pointers,
             proposed.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
-            F.col("p.label") == F.col("lnode"),
+            ["lnode"],
             "left",
+            spread_by=["node"],
+            hot=hot_keys(pointers, ["lnode"]),
         ).select(
-            F.col("p.node").alias("node"),
-            F.least(F.col("p.label"), F.coalesce(F.col("llabel"), F.col("p.label"))).alias("label"),
+            "node",
+            F.least(F.col("lnode"), F.coalesce(F.col("llabel"), F.col("lnode"))).alias("label"),
         )
         new = stage(jumped, "cc-labels")
         changed = (
@@ -81,6 +88,7 @@ def pagerank(
         "pr-state",
     )
     dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
+    hubs = stage(hot_keys(transitions, ["src"]), "pr-hubs")
     for _ in range(max_iterations):
         contrib = (
             salted_join(
@@ -88,27 +96,33 @@ def pagerank(
                 state.select(F.col("node").alias("src"), "rank"),
                 ["src"],
                 spread_by=["dst"],
+                hot=hubs,
             )
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
+        # The convergence statistics ride along with the write of the new state
+        # (an observed metric), so each iteration is a single job.
+        stats = Observation("pagerank")
+        new = state.join(contrib, state["node"] == contrib["dst"], "left").select(
+            "node",
+            "dangling",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("prev"),
+        )
         new = stage(
-            state.join(contrib, state["node"] == contrib["dst"], "left").select(
-                "node",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("prev"),
-            ),
+            new.observe(
+                stats,
+                F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
+                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
+            ).drop("prev"),
             "pr-state",
         )
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
-        ).first()
-        state = new.drop("prev")
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tolerance:
+        metrics = stats.get
+        state = new
+        dangling_mass = metrics.get("dangling_mass") or 0.0
+        if metrics.get("delta") is None or metrics["delta"] < tolerance:
             break
     return state.select("node", "rank")
 
@@ -121,12 +135,12 @@ def reachable_within(sources: DataFrame, edges: DataFrame, max_hops: int) -> Dat
     removes pairs already reached.
     """
     frontier = sources.select("source", F.col("source").alias("node")).distinct()
+    by_node = stage(edges.withColumnRenamed("src", "node"), "reach-edges")
+    hubs = stage(hot_keys(by_node, ["node"]), "reach-hubs")
     reached = None
     for hop in range(1, max_hops + 1):
         step = (
-            salted_join(
-                edges.withColumnRenamed("src", "node"), frontier, ["node"], spread_by=["dst"]
-            )
+            salted_join(by_node, frontier, ["node"], spread_by=["dst"], hot=hubs)
             .select("source", F.col("dst").alias("node"))
             .distinct()
         )

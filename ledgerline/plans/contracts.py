@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import salted_join
+from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.minhash import near_duplicates
+from ledgerline.operators.staging import stage
 from ledgerline.plans.etl import _range, clean_table
 from ledgerline.sources.raw import read_raw, table_path
 from ledgerline.spec import CONTRACTS, TRANSACTIONS, DateRange
@@ -106,7 +107,10 @@ def calls_by_code_family(spark: SparkSession, source: str, start=None, end=None)
         .select("address", code_hash(F.col("bytecode")).alias("code_hash"))
         .distinct()
     )
-    joined = salted_join(entries, codes, ["address"], spread_by=["from_address"])
+    entries = stage(entries, "calls")
+    joined = salted_join(
+        entries, codes, ["address"], spread_by=["from_address"], hot=hot_keys(entries, ["address"])
+    )
     return joined.groupBy("code_hash").agg(
         F.sum("calls").alias("calls"),
         F.countDistinct("from_address").alias("callers"),

@@ -14,7 +14,6 @@ and the source is never scanned or shuffled twice.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,13 +201,6 @@ def raw_schema_check(spark: SparkSession, source: str) -> DataFrame:
 # --- loads ---------------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    table_name: str
-    rows: DataFrame | None
-    error: GateError | None = None
-
-
 def prepare(
     spark: SparkSession, source: str, spec: TableSpec, date_range: DateRange, raw=None
 ) -> DataFrame:

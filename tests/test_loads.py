@@ -179,5 +179,10 @@ def test_feed_quarantine_flags_values(spark, scratch):
         "date", "number", "total_difficulty", "size", "gas_used", "base_fee_per_gas", "timestamp"
     ]
     assert got["0xb"].gas_limit == 42 and got["0xb"].difficulty == 1.5
+    # The unpadded date puts the bad rows in no range; a bad number in range fails the load.
+    good_only = loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh2"))
+    assert [r.hash for r in good_only.collect()] == ["0xa"]
+    worse = [("2026-01-06" if c == "date" else v) for c, v in zip(cols, bad)]
+    spark.createDataFrame([tuple(worse)], df.schema).write.mode("append").parquet(path)
     with pytest.raises(Exception, match="does not convert"):
-        loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh2"))
+        loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh3"))

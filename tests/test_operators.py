@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import salted_join
+from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.merge import latest_per_key
 from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
@@ -48,10 +48,12 @@ def test_salted_join_equals_plain_join(spark):
         [("hot" if i % 3 else f"k{i % 17}", i) for i in range(3000)], "k string, i int"
     )
     small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k5", 3)], "k string, x int")
+    hot = hot_keys(big, ["k"], max_hot=10)
+    assert [r.k for r in hot.collect()] == ["hot"]
     for how in ("inner", "left"):
-        assert rows(salted_join(big, small, ["k"], how, salts=8).select("k", "i", "x")) == rows(
-            big.join(small, "k", how).select("k", "i", "x")
-        )
+        plain = rows(big.join(small, "k", how).select("k", "i", "x"))
+        assert rows(salted_join(big, small, ["k"], how, salts=8).select("k", "i", "x")) == plain
+        assert rows(salted_join(big, small, ["k"], how, salts=8, hot=hot).select("k", "i", "x")) == plain
 
 
 def test_latest_per_key_ties_and_nulls(spark):
