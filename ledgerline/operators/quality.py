@@ -3,7 +3,8 @@
 The gate is all or nothing: it reports the first failure in a fixed order (missing columns,
 mistyped columns, then the rules in spec order) and never drops or repairs rows. All rule
 counts come from one global aggregate (``count_if`` per rule, one pass, partial
-aggregation on every partition); only that single row reaches the driver.
+aggregation on every partition), or are observed while the rows are staged; only that
+single row reaches the driver.
 """
 
 from __future__ import annotations
@@ -109,15 +110,30 @@ def first_failure(counts: dict[str, int], spec: TableSpec) -> tuple[str, int] |
     return None
 
 
-def gate(df: DataFrame, spec: TableSpec) -> dict[str, int]:
+def rule_metrics(spec: TableSpec) -> list[Column]:
+    """Aggregates for ``DataFrame.observe``: the row count and each rule's count."""
+    return [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(F.expr(r.bad)).alias(r.name) for r in spec.rules
+    ]
+
+
+def gate(df: DataFrame, spec: TableSpec, counts: dict[str, int] | None = None) -> dict[str, int]:
     """Check the schema, then the rules; raise :class:`GateError` at the first failure.
 
-    Returns the rule counts of a passing table.
+    ``counts`` are rule counts already observed while the rows were staged; without them
+    one global aggregate computes them. Returns the rule counts of a passing table.
     """
     check_schema(df, spec)
     if not spec.rules:
         return {}
-    counts = rule_counts(df, spec).first().asDict()
+    if counts is None:
+        counts = rule_counts(df, spec).first().asDict()
+    raise_first_failure(counts, spec)
+    return counts
+
+
+def raise_first_failure(counts: dict[str, int], spec: TableSpec) -> None:
+    """Raise :class:`GateError` for the first rule, in spec order, with a count above 0."""
     failure = first_failure(counts, spec)
     if failure is not None:
         name, n = failure
@@ -128,7 +144,6 @@ def gate(df: DataFrame, spec: TableSpec) -> dict[str, int]:
             n,
             f"{spec.name} gate failed at {name}: for {n} rows in {spec.name} table {message}",
         )
-    return counts
 
 
 def verdict(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,16 +6,17 @@ delivery dates (default: the year 2026), and returns a DataFrame. Loads write to
 none is given) and return the rows they wrote.
 
 Load plan: one scan of the requested days, one deduplicating shuffle, conversion, then the
-result is staged once in the shared scratch folder. The gate reads only the rule columns of
-the staged table, and the append copies the staged rows, so a failing gate writes nothing
-and the source is never scanned or shuffled twice.
+result is staged once in the shared scratch folder; the rule counts are observed during
+that same write. The gate decides from those counts and the append copies the staged rows,
+so a failing gate writes nothing to the target and the source is never scanned or
+shuffled twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,7 @@ from ledgerline.operators.quality import (
     gate,
     rule_counts,
     rule_counts_by,
+    rule_metrics,
     schema_diff,
     verdict,
 )
@@ -205,10 +207,23 @@ def prepare(
     spark: SparkSession, source: str, spec: TableSpec, date_range: DateRange, raw=None
 ) -> DataFrame:
     """Clean (and enrich) a range, check the schema and stage the rows once."""
+    return prepare_counted(spark, source, spec, date_range, raw)[0]
+
+
+def prepare_counted(
+    spark: SparkSession, source: str, spec: TableSpec, date_range: DateRange, raw=None
+) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`prepare`, also returning the row count and rule counts of the staged rows.
+
+    The counts are observed metrics of the staging write itself, so the gate costs no
+    extra pass. They are collected in the write's final stage, once per partition.
+    """
     raw = raw if raw is not None else extract(spark, source, spec, date_range)
     cleaned = clean(raw, spec)
     check_schema(cleaned, spec)
-    return stage(enrich(cleaned, spec), f"{spec.name}-rows")
+    observed = Observation(f"{spec.name}-rows")
+    staged = stage(enrich(cleaned, spec).observe(observed, *rule_metrics(spec)), f"{spec.name}-rows")
+    return staged, observed.get
 
 
 def load_table(
@@ -219,10 +234,20 @@ def load_table(
     warehouse: Warehouse,
 ) -> DataFrame:
     """Gate a range and append it to the spec's target; returns the rows appended."""
-    staged = prepare(spark, source, spec, date_range)
-    gate(staged, spec)
+    return load_counted(spark, source, spec, date_range, warehouse)[0]
+
+
+def load_counted(
+    spark: SparkSession,
+    source: str,
+    spec: TableSpec,
+    date_range: DateRange,
+    warehouse: Warehouse,
+) -> tuple[DataFrame, int]:
+    staged, counts = prepare_counted(spark, source, spec, date_range)
+    gate(staged, spec, counts)
     warehouse.append(staged, spec.target, TARGET_PARTITIONS.get(spec.name))
-    return staged
+    return staged, counts["rows"]
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
@@ -270,8 +295,8 @@ def chain_load_all(
     report = []
     for spec in (BLOCKS, TRANSACTIONS, CONTRACTS):
         try:
-            rows = load_table(spark, source, spec, date_range, warehouse)
-            report.append((spec.name, True, None, None, rows.count()))
+            _, written = load_counted(spark, source, spec, date_range, warehouse)
+            report.append((spec.name, True, None, None, written))
         except GateError as e:
             report.append((spec.name, False, e.check, e.count, 0))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
