@@ -9,7 +9,7 @@ addresses (found once, at most a bounded number), which carry a large share of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import hot_keys, salted_join
@@ -102,27 +102,22 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        # The convergence statistics ride along with the write of the new state
-        # (an observed metric), so each iteration is a single job.
-        stats = Observation("pagerank")
-        new = state.join(contrib, state["node"] == contrib["dst"], "left").select(
-            "node",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
-        )
         new = stage(
-            new.observe(
-                stats,
-                F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
-            ).drop("prev"),
+            state.join(contrib, state["node"] == contrib["dst"], "left").select(
+                "node",
+                "dangling",
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("prev"),
+            ),
             "pr-state",
         )
-        metrics = stats.get
-        state = new
-        dangling_mass = metrics.get("dangling_mass") or 0.0
-        if metrics.get("delta") is None or metrics["delta"] < tolerance:
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
+        ).first()
+        state = new.drop("prev")
+        dangling_mass = stats["dangling_mass"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tolerance:
             break
     return state.select("node", "rank")
 

@@ -3,8 +3,7 @@
 The gate is all or nothing: it reports the first failure in a fixed order (missing columns,
 mistyped columns, then the rules in spec order) and never drops or repairs rows. All rule
 counts come from one global aggregate (``count_if`` per rule, one pass, partial
-aggregation on every partition), or are observed while the rows are staged; only that
-single row reaches the driver.
+aggregation on every partition); only that single row reaches the driver.
 """
 
 from __future__ import annotations
@@ -111,7 +110,7 @@ def first_failure(counts: dict[str, int], spec: TableSpec) -> tuple[str, int] |
 
 
 def rule_metrics(spec: TableSpec) -> list[Column]:
-    """Aggregates for ``DataFrame.observe``: the row count and each rule's count."""
+    """Aggregates giving the row count and each rule's count in one pass."""
     return [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(F.expr(r.bad)).alias(r.name) for r in spec.rules
     ]
@@ -120,7 +119,7 @@ def rule_metrics(spec: TableSpec) -> list[Column]:
 def gate(df: DataFrame, spec: TableSpec, counts: dict[str, int] | None = None) -> dict[str, int]:
     """Check the schema, then the rules; raise :class:`GateError` at the first failure.
 
-    ``counts`` are rule counts already observed while the rows were staged; without them
+    ``counts`` are rule counts already computed with the rows' row count; without them
     one global aggregate computes them. Returns the rule counts of a passing table.
     """
     check_schema(df, spec)

@@ -37,13 +37,13 @@ def find_job(name: str):
     raise KeyError(name)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement of job ``name``'s result, if there is one."""
     f = resources.files(__name__).joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()

@@ -6,17 +6,16 @@ delivery dates (default: the year 2026), and returns a DataFrame. Loads write to
 none is given) and return the rows they wrote.
 
 Load plan: one scan of the requested days, one deduplicating shuffle, conversion, then the
-result is staged once in the shared scratch folder; the rule counts are observed during
-that same write. The gate decides from those counts and the append copies the staged rows,
-so a failing gate writes nothing to the target and the source is never scanned or
-shuffled twice.
+result is staged once in the shared scratch folder. The gate counts rule breakers in one
+aggregate over the staged rule columns and the append copies the staged rows, so a failing
+gate writes nothing to the target and the source is never scanned or shuffled twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,15 +214,14 @@ def prepare_counted(
 ) -> tuple[DataFrame, dict[str, int]]:
     """:func:`prepare`, also returning the row count and rule counts of the staged rows.
 
-    The counts are observed metrics of the staging write itself, so the gate costs no
-    extra pass. They are collected in the write's final stage, once per partition.
+    The counts are one global aggregate over the staged table, which reads only the rule
+    columns; a single row reaches the driver.
     """
     raw = raw if raw is not None else extract(spark, source, spec, date_range)
     cleaned = clean(raw, spec)
     check_schema(cleaned, spec)
-    observed = Observation(f"{spec.name}-rows")
-    staged = stage(enrich(cleaned, spec).observe(observed, *rule_metrics(spec)), f"{spec.name}-rows")
-    return staged, observed.get
+    staged = stage(enrich(cleaned, spec), f"{spec.name}-rows")
+    return staged, staged.agg(*rule_metrics(spec)).first().asDict()
 
 
 def load_table(

@@ -4,12 +4,12 @@ import pytest
 from compare import assert_same
 from conftest import DATA_DIR
 
-from ledgerline.plans import find_job, reference_sql, reference_sql_names
+from ledgerline.plans import find_job, result_sql, result_sql_names
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, data):
+@pytest.mark.parametrize("name", result_sql_names())
+def test_job_matches_result_sql(spark, name, data):
     source = str(DATA_DIR / data)
     df = find_job(name)(spark, source)
-    assert_same(df, source, reference_sql(name))
+    assert_same(df, source, result_sql(name))

@@ -1,4 +1,7 @@
-"""Cleaning, gating and enrichment of the three tables on small rows built here."""
+"""Cleaning, gating and enrichment of the three tables on small rows built here.
+
+All hashes, addresses and values below are made up for the tests.
+"""
 
 import datetime as dt
 import math
