@@ -294,3 +294,25 @@ def test_verdict_rows(spark):
     assert tuple(verdict(spark, df.drop("hash"), BLOCKS).first()) == (
         "blocks", False, "missing_columns", None
     )
+
+
+def test_epochs_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.time import utc_date, utc_hour_start
+
+    # 05:30 and 06:30 UTC on 2026-11-01: both read 01:30 in New York (the clocks go back).
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = clean(blocks(spark, {"timestamp": 1793511000}, {"number": 2, "timestamp": 1793514600}), BLOCKS)
+        got = df.select(
+            F.unix_seconds("timestamp").alias("s"),
+            utc_date(F.col("timestamp")).alias("d"),
+            F.unix_seconds(utc_hour_start(F.col("timestamp"))).alias("h"),
+        ).collect()
+        assert sorted(r.s for r in got) == [1793511000, 1793514600]
+        assert {r.d for r in got} == {dt.date(2026, 11, 1)}
+        assert sorted(r.h for r in got) == [1793509200, 1793512800]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
