@@ -186,3 +186,22 @@ def test_feed_quarantine_flags_values(spark, scratch):
     spark.createDataFrame([tuple(worse)], df.schema).write.mode("append").parquet(path)
     with pytest.raises(Exception, match="does not convert"):
         loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh3"))
+
+
+def test_raw_schema_check_lists_each_mismatch(spark, sf001):
+    got = {tuple(r) for r in etl.raw_schema_check(spark, sf001).collect()}
+    def text_as(c, t):
+        return ("block_feed", c, "wrong_type", t, "string")
+
+    expected = {
+        ("chain_blocks", "partition_date", "missing", "date", None),
+        ("chain_blocks", "timestamp", "wrong_type", "timestamp", "bigint"),
+        ("chain_txs", "num_sender_prior_transactions", "missing", "bigint", None),
+        ("block_feed", "partition_date", "missing", "date", None),
+        text_as("number", "bigint"), text_as("difficulty", "double"),
+        text_as("total_difficulty", "double"), text_as("size", "bigint"),
+        text_as("gas_limit", "bigint"), text_as("gas_used", "bigint"),
+        text_as("base_fee_per_gas", "bigint"), text_as("transaction_count", "bigint"),
+        text_as("timestamp", "timestamp"),
+    }
+    assert got == expected
