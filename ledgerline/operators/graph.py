@@ -16,50 +16,62 @@ from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.staging import stage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes``: (node); ``edges``: (src, dst), direction ignored. Returns (node, label).
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of that label.
+    ``nodes``: (node); ``edges``: (src, dst), direction ignored. Returns (node, label);
+    a node without edges is its own label.
     """
-    both = edges.where(F.col("src") != F.col("dst"))
-    both = stage(
-        both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(),
-        "cc-edges",
+    labels = component_labels(edges)
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
     )
-    labels = stage(nodes.select("node", F.col("node").alias("label")).distinct(), "cc-labels")
-    hubs = stage(hot_keys(both, ["src"]), "cc-hubs")
-    for _ in range(max_iterations):
-        from_neighbours = salted_join(
-            both, labels.withColumnRenamed("node", "src"), ["src"], spread_by=["dst"], hot=hubs
-        ).select(F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        # Every node of a large component carries the same label: salt the label lookup.
-        proposed = stage(proposed, "cc-proposed")
-        pointers = proposed.withColumnRenamed("label", "lnode")
-        jumped = salted_join(
-            pointers,
-            proposed.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
-            ["lnode"],
-            "left",
-            spread_by=["node"],
-            hot=hot_keys(pointers, ["lnode"]),
-        ).select(
-            "node",
-            F.least(F.col("lnode"), F.coalesce(F.col("llabel"), F.col("lnode"))).alias("label"),
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) of every node that has an edge to another one.
+
+    Alternates two steps on the edge list until it no longer changes. The large-star step
+    links each node's larger neighbours to the smallest node it knows; the small-star step
+    does the same with its smaller neighbours and itself. Both keep components connected, and
+    the list ends as one star around the smallest node of each component, after a number
+    of rounds that grows with the logarithm of the size, for long paths too. Every step is
+    an aggregation and a join on one node, so Spark can split a hub's rows over tasks.
+    """
+    larger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
+    current = stage(
+        edges.where(F.col("src") != F.col("dst")).select(larger.alias("u"), smaller.alias("v")).distinct(),
+        "components",
+    )
+    before = None
+    while (now := _checksum(current)) != before:
+        before = now
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (
+            both.where(F.col("v") > F.col("u"))
+            .join(least, "u")
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+            .distinct()
         )
-        new = stage(jumped, "cc-labels")
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        large = stage(large, "components")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(least, "u")
+            .where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(least.select("u", F.col("m").alias("v")))
+            .distinct()
         )
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        current = stage(small, "components")
+    stars = current.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    return stars.unionByName(stars.select(F.col("label").alias("node"), "label").distinct())
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists in any order."""
+    mixed = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).first())
 
 
 def pagerank(
