@@ -61,8 +61,7 @@ def domain_scores(spark: SparkSession, source: str) -> DataFrame:
     """How much more documents read like those labelled good and harmless than like all."""
     docs = table(spark, source, "documents")
     good = table(spark, source, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    model = lm_scoring.fit(docs.join(good, "doc_id", "left_semi"), docs, "text")
-    return lm_scoring.score(docs, "text", ["doc_id"], model)
+    return lm_scoring.score_documents(docs, "doc_id", "text", good)
 
 
 def packed_documents(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:

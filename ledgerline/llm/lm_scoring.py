@@ -5,12 +5,14 @@ their smoothing. A document's score is the mean difference of the two losses ove
 negative scores read like the target.
 
 The vocabulary has a fixed number of frequent words, so counts and models are bounded by its
-square at any corpus size; all documents are counted, whole. Tasks count their own rows and
-Spark adds the counts up.
+square at any corpus size; all documents are counted, whole. Documents are first written as
+two-byte word ids, which is all that counting, joining and scoring read. Tasks count their own
+rows and Spark adds the counts up.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from ledgerline.llm.grams import NOT_LETTERS_OR_DIGITS, Texts, map_texts, slices, spans
+from ledgerline.operators.staging import stage
 
 VOCABULARY = 2046
 #: How many words the unigram estimate weighs in each context.
@@ -29,25 +32,18 @@ PRIOR = 20.0
 
 @dataclass
 class Vocabulary:
-    """Word hashes in order; a word's id is its place. Two more ids: other words, text begin."""
+    """Word hashes in order; a word's id is its place. One more id stands for other words."""
 
     hashes: np.ndarray
 
-    @property
-    def size(self) -> int:
-        return len(self.hashes) + 2
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(text's index, previous id * size + id) for every word."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The word ids of each text, two bytes each, compressed as they get shuffled."""
         words = spans(Texts.of(texts).lower_ascii(), NOT_LETTERS_OR_DIGITS)
         at = np.searchsorted(self.hashes, words.hash)
         known = np.append(self.hashes, np.uint64(0))[at] == words.hash
-        known &= at < len(self.hashes)
-        ids = np.where(known, at, self.size - 2)
-        before = np.concatenate(([self.size - 1], ids))[:-1] if len(ids) else ids
-        first = np.ones(len(ids), bool)
-        first[1:] = np.diff(words.row) != 0
-        return words.row, np.where(first, self.size - 1, before) * self.size + ids
+        ids = np.where(known & (at < len(self.hashes)), at, len(self.hashes)).astype("<u2")
+        ends = np.searchsorted(words.row, np.arange(len(texts) + 1))
+        return [zlib.compress(ids[a:b].tobytes(), 1) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def fit_vocabulary(docs: DataFrame, text: str, size: int = VOCABULARY) -> Vocabulary:
@@ -61,29 +57,56 @@ def fit_vocabulary(docs: DataFrame, text: str, size: int = VOCABULARY) -> Vocabu
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     counts = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()["word"].to_numpy()
-    return Vocabulary(np.sort(top.view(np.uint64)))
-
-
-def count_bigrams(docs: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
+    counts = stage(counts, "words")
+    # Few words are as frequent as the last one that gets in: only those are sorted.
+    level = F.floor(F.log2("n") * 8).cast("int")
+    least, above = 0, 0
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        least, above = r["level"], above + r["count"]
+        if above >= size:
+            break
+    top = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size)
+    return Vocabulary(np.sort(top.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
+
+
+def encode(docs: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """(``key``, words): every document as word ids, written once for all that follows."""
+    added = StructType([StructField("words", BinaryType())])
+    return stage(map_texts(docs, text, [key], added, lambda texts: [vocabulary.encode(texts)]), "word-ids")
+
+
+def bigrams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, previous id * (size + 2) + id) for every word; a text begins after id size + 1."""
+    found = [zlib.decompress(x) for x in words.to_pylist()]
+    ids = np.frombuffer(b"".join(found), "<u2").astype(np.int64)
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 2
+    row = np.repeat(np.arange(len(words)), lengths)
+    before = np.empty_like(ids)
+    before[1:] = ids[:-1]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = size + 1
+    return row, before * (size + 2) + ids
+
+
+def count_bigrams(encoded: DataFrame, size: int) -> np.ndarray:
     """Occurrences of every pair of neighbouring ids, as a square matrix."""
-    cells = vocabulary.size**2
+    cells = (size + 2) ** 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
         for batch in batches:
-            for a, b in slices(batch.column(0)):
-                pair, n = np.unique(vocabulary.bigrams(batch.column(0).slice(a, b - a))[1], return_counts=True)
+            for a in range(0, len(batch), 500):
+                pair, n = np.unique(bigrams(batch.column(0).slice(a, 500), size)[1], return_counts=True)
                 total[pair] += n
         pair = np.flatnonzero(total)
         for a in range(0, len(pair), 100_000):
             part = pair[a : a + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["pair", "n"])
 
-    found = docs.select(text).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counted = encoded.select("words").mapInArrow(count, "pair int, n long")
+    found = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     result = np.zeros(cells, np.int64)
     result[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return result.reshape(vocabulary.size, vocabulary.size)
+    return result.reshape(size + 2, size + 2)
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
@@ -96,31 +119,41 @@ def losses(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class DomainModel:
-    vocabulary: Vocabulary
+    """Losses by pair of ids, of the target and of the background."""
+
     target: np.ndarray
     background: np.ndarray
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        row, pair = self.vocabulary.bigrams(texts)
-        n = np.bincount(row, minlength=len(texts))
-        mean = lambda loss: np.bincount(row, loss.ravel()[pair], minlength=len(texts)) / np.maximum(n, 1)
+    def score(self, words: pa.Array) -> list[np.ndarray]:
+        row, pair = bigrams(words, len(self.target) - 2)
+        n = np.bincount(row, minlength=len(words))
+        mean = lambda loss: np.bincount(row, loss.ravel()[pair], minlength=len(words)) / np.maximum(n, 1)
         target, background = mean(self.target), mean(self.background)
         return [n.astype(np.int64), target, background, target - background]
 
 
-def fit(target: DataFrame, background: DataFrame, text: str, size: int = VOCABULARY) -> DomainModel:
-    vocabulary = fit_vocabulary(background, text, size)
-    counted = [losses(count_bigrams(df, text, vocabulary)) for df in (target, background)]
-    return DomainModel(vocabulary, *counted)
+def score_documents(
+    docs: DataFrame, key: str, text: str, target: DataFrame, size: int = VOCABULARY
+) -> DataFrame:
+    """(``key``, n_tokens, target_loss, background_loss, score) of every document.
 
+    ``target`` has the keys of the documents that make up the target corpus; the background
+    is all of them. Losses are means per word and ``score`` is their difference. A text
+    without words, or null, has zeros; without any target document the target model knows
+    nothing and finds every word equally likely.
+    """
+    encoded = encode(docs, key, text, fit_vocabulary(docs, text, size))
+    chosen = encoded.join(target.select(key), key, "left_semi")
+    model = DomainModel(*(losses(count_bigrams(df, size)) for df in (chosen, encoded)))
+    kinds = [LongType(), DoubleType(), DoubleType(), DoubleType()]
+    names = ["n_tokens", "target_loss", "background_loss", "score"]
 
-def score(df: DataFrame, text: str, keep: list[str], model: DomainModel) -> DataFrame:
-    """The ``keep`` columns, ``n_tokens``, both losses per word and their difference ``score``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 500):
+                part = batch.slice(a, 500)
+                columns = [part.column(0), *map(pa.array, model.score(part.column(1)))]
+                yield pa.RecordBatch.from_arrays(columns, names=[key, *names])
 
-    A text without words, or null, has zeros.
-    """
-    added = StructType(
-        [StructField("n_tokens", LongType())]
-        + [StructField(c, DoubleType()) for c in ("target_loss", "background_loss", "score")]
-    )
-    return map_texts(df, text, keep, added, model.score)
+    schema = StructType([docs.schema[key], *map(StructField, names, kinds)])
+    return encoded.select(key, "words").mapInArrow(run, schema)
