@@ -41,10 +41,10 @@ def labelled_texts(
     total = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     if not total:
         return pa.array([], pa.string()), np.array([]), total
-    rate = F.create_map(*[F.lit(x) for k, n in total.items() for x in (k, per_class / n)])
+    rate = F.create_map(*[F.lit(x) for k, n in total.items() for x in (k, min(per_class / n, 1.0))])
     place = F.pmod(F.xxhash64(F.col("_key"), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Within each label from 0 to 1, so that every stretch of the sample has all labels.
-    picked = known.withColumn("_place", place / rate[F.col("_label")]).where(F.col("_place") < 1)
+    picked = known.withColumn("_place", place / rate[F.col("_label")]).where(F.col("_place") <= 1)
     rows = (
         docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
         .where(F.length("_text") <= MAX_TRAINING_CHARS)
@@ -94,13 +94,18 @@ def examples(
     """(distinct feature ids, summed values or with ``once`` ones) of each text, and the bias."""
     found = []
     for begin, end in slices(texts):
-        row, feature, value = features(texts.slice(begin, end - begin))
-        pair, at = np.unique((row.astype(np.int64) << 32) | feature, return_inverse=True)
-        total = np.ones(len(pair)) if once else np.bincount(at, value, minlength=len(pair))
-        cuts = np.searchsorted(pair >> 32, np.arange(end - begin + 1))
-        for i in range(end - begin):
-            ids = pair[cuts[i] : cuts[i + 1]] & 0xFFFFFFFF
-            found.append((np.append(ids, 0), np.append(total[cuts[i] : cuts[i + 1]], 1.0)))
+        n = end - begin
+        row, feature, value = features(texts.slice(begin, n))
+        row, feature = np.append(np.arange(n), row), np.append(np.zeros(n, np.int64), feature)
+        pair, at = np.unique((row << 32) | feature, return_inverse=True)
+        ids = (pair & 0xFFFFFFFF).astype(np.int32)
+        if once:
+            total = np.broadcast_to(np.float32(1), len(pair))
+        else:
+            total = np.bincount(at, np.append(np.ones(n), value)).astype(np.float32)
+        # The texts share two arrays, so that a large sample is compact in memory.
+        cuts = np.searchsorted(pair >> 32, np.arange(n + 1))
+        found += [(ids[a:b], total[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
     return found
 
 

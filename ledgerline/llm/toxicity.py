@@ -60,8 +60,8 @@ def fit(
     rows = linear.examples(texts, features, once=True)
     target = (truth == 1).astype(float)[:, None]
     cut = max(len(rows) * 4 // 5, 1)
-    # The penalty grows with the rows, as the gradients that it is compared with do.
-    settings = {"rate": 1.0, "l1": max(len(rows) / 600, 3.0), "l2": 0.1, "epochs": 5}
+    # The penalty grows like the summed gradients of a word that tells nothing.
+    settings = {"rate": 1.0, "l1": 0.4 * len(rows) ** 0.5, "l2": 0.1, "epochs": 5}
     model = linear.train(rows[:cut], target[:cut], N_FEATURES, **settings)
     logits = np.array([model.weights[0][ids].sum() for ids, _ in rows[cut:]])
     scale, shift = linear.platt(logits, target[cut:, 0])
