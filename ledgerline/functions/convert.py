@@ -22,9 +22,12 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.text import trim_spaces
 
-LONG_TEXT = r"^ *[+-]?[0-9]+ *$"
-DOUBLE_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LONG_TEXT = r"^ *[+-]?[0-9]+ *\z"
+DOUBLE_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+#: Seconds that still fit a timestamp, which counts microseconds in 64 bits.
+MAX_EPOCH = (2**63 - 1) // 1_000_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -64,8 +67,9 @@ def to_timestamp(raw: Column, dtype: T.DataType) -> tuple[Column, Column | None]
     if isinstance(dtype, T.TimestampType):
         return raw, None
     if isinstance(dtype, T.StringType):
-        seconds, failed = to_long(raw, dtype)
-        return F.timestamp_seconds(seconds), failed
+        seconds, _ = to_long(raw, dtype)
+        seconds = F.when(seconds.between(-MAX_EPOCH, MAX_EPOCH), seconds)
+        return F.timestamp_seconds(seconds), _failed(raw, seconds)
     if isinstance(dtype, T.LongType):
         return F.timestamp_seconds(raw), None
     if isinstance(dtype, _NUMERIC):

@@ -131,6 +131,8 @@ def pagerank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is None or stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     return state.select("node", "rank")
 
 

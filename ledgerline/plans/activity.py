@@ -380,7 +380,11 @@ def value_histogram_daily(spark: SparkSession, source: str, start=None, end=None
     entries = raw.select(*_trimmed("hash", "block_hash"), "value", "block_timestamp").distinct()
     v = F.col("value")
     finite_positive = (v > 0) & ~F.isnan(v) & (v < F.lit(float("inf")))
-    bucket = F.when(finite_positive, F.floor(F.log10(v)).cast("int"))
+    # The logarithm may round up to the next power of ten or down from it.
+    near = F.floor(F.log10(v)).cast("int")
+    power = lambda b: F.concat(F.lit("1e"), b.cast("string")).try_cast("double")
+    exact = F.when(v < power(near), near - 1).when(v >= power(near + 1), near + 1).otherwise(near)
+    bucket = F.when(finite_positive, exact)
     return (
         entries.select(
             utc_date_of_epoch(F.col("block_timestamp")).alias("block_date"), bucket.alias("bucket")

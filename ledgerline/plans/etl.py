@@ -14,7 +14,9 @@ gate writes nothing to the target and the source is never scanned or shuffled tw
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,19 +152,27 @@ def transactions_rule_counts_by_day(
     return rule_counts_by(daily, TRANSACTIONS, "partition_date")
 
 
+def _verdict(spark: SparkSession, spec: TableSpec, cleaned: Callable[[], DataFrame]) -> DataFrame:
+    """The gate's verdict, also when the raw table lacks columns and can't be cleaned."""
+    try:
+        return verdict(spark, cleaned(), spec)
+    except GateError as e:
+        return spark.createDataFrame([(spec.name, False, e.check, e.count)], VERDICT_SCHEMA)
+
+
 def blocks_validate(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """The block gate's verdict for the range as one row."""
-    return verdict(spark, blocks_clean(spark, source, start, end), BLOCKS)
+    return _verdict(spark, BLOCKS, lambda: blocks_clean(spark, source, start, end))
 
 
 def transactions_validate(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """The transaction gate's verdict for the range as one row."""
-    return verdict(spark, transactions_clean(spark, source, start, end), TRANSACTIONS)
+    return _verdict(spark, TRANSACTIONS, lambda: transactions_clean(spark, source, start, end))
 
 
 def contracts_validate(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """The contract schema gate's verdict; reads no rows."""
-    return verdict(spark, contracts_clean(spark, source, start, end), CONTRACTS)
+    return _verdict(spark, CONTRACTS, lambda: contracts_clean(spark, source, start, end))
 
 
 RAW_SCHEMA_CHECK_SCHEMA = T.StructType(
@@ -286,7 +296,7 @@ def chain_load_all(
     """Load blocks, transactions and contracts for one range; one report row per table.
 
     Each table is gated and written on its own: a failing table writes nothing and the
-    others still load.
+    others still load. A value that does not convert counts as a wrong type.
     """
     warehouse = _warehouse(spark, warehouse)
     date_range = _range(start, end)
@@ -297,6 +307,10 @@ def chain_load_all(
             report.append((spec.name, True, None, None, written))
         except GateError as e:
             report.append((spec.name, False, e.check, e.count, 0))
+        except PySparkException as e:
+            if "does not convert" not in str(e):
+                raise
+            report.append((spec.name, False, "wrong_types", None, 0))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.quality import GateError
 from ledgerline.spec import DateRange, TableSpec
 
 PARQUET_SUFFIX = ".parquet"
@@ -29,6 +30,8 @@ def in_range(df: DataFrame, date_range: DateRange, column: str = "date") -> Colu
     Compared in the column's own type so that the predicate reaches the scan: ISO date
     text compares like the date it spells.
     """
+    if date_range == DateRange.everything():
+        return F.lit(True)
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.DateType):
         lo, hi = F.lit(date_range.start), F.lit(date_range.end)
@@ -54,6 +57,14 @@ def read_raw(
     return df
 
 
+def _require_columns(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Raise :class:`GateError` when the raw table lacks a column that the load reads."""
+    missing = sorted(set(spec.raw_columns) - set(read_raw(spark, path).columns))
+    if missing:
+        message = f"{spec.name} raw table is missing columns {missing}"
+        raise GateError(spec.name, "missing_columns", None, message)
+
+
 def extract(
     spark: SparkSession,
     root: str,
@@ -62,7 +73,9 @@ def extract(
 ) -> DataFrame:
     """Raw rows of ``spec``'s table in range, with exactly the load's raw columns."""
     date_range = date_range or DateRange()
-    return read_raw(spark, table_path(root, spec.raw_table), date_range, spec.raw_columns)
+    path = table_path(root, spec.raw_table)
+    _require_columns(spark, path, spec)
+    return read_raw(spark, path, date_range, spec.raw_columns)
 
 
 def extract_with_date(
