@@ -27,9 +27,9 @@ BLOCK_RAW = T.StructType(
     ]
 )
 BASE_BLOCK = dict(
-    date="2026-01-01", number=1, hash="0xabc", miner="0xminer1", difficulty=100.0,
-    total_difficulty=200.0, size=500, gas_limit=30000, gas_used=25000, base_fee_per_gas=10,
-    transaction_count=5, timestamp=1700000000,
+    date="2026-01-01", number=48211, hash="0x5e1f", miner="0xsealer7", difficulty=2.0,
+    total_difficulty=96421.0, size=1834, gas_limit=64000, gas_used=20000, base_fee_per_gas=8,
+    transaction_count=5, timestamp=1767312002,
 )
 TX_RAW = T.StructType(
     [
@@ -45,10 +45,10 @@ TX_RAW = T.StructType(
     ]
 )
 BASE_TX = dict(
-    hash="0xhash1", nonce=1, from_address="0xfrom1", to_address="0xto1", value=100.0, gas=30000,
-    gas_price=1000, receipt_gas_used=25000, max_priority_fee_per_gas=50, max_fee_per_gas=200,
-    transaction_type=2, receipt_status=1, receipt_contract_address="0xcontract1",
-    block_hash="0xblock1",
+    hash="0x77c2", nonce=14, from_address="0xpayer", to_address="0xshop", value=2.5e17, gas=52000,
+    gas_price=31, receipt_gas_used=40712, max_priority_fee_per_gas=3, max_fee_per_gas=44,
+    transaction_type=2, receipt_status=1, receipt_contract_address="0xmade",
+    block_hash="0x5e1f",
 )
 
 
@@ -71,16 +71,16 @@ def test_blocks_repeats_removed(spark):
 
 
 def test_blocks_padding_removed_but_twins_stay(spark):
-    out = clean(blocks(spark, {}, {"hash": "  0xabc  ", "miner": "  0xminer1  "}), BLOCKS).collect()
-    assert [r.hash for r in out] == ["0xabc", "0xabc"]
-    assert {r.miner for r in out} == {"0xminer1"}
-    after = clean(blocks(spark, {}, {"hash": "  0xabc  ", "miner": "  0xminer1  "}), BLOCKS, dedup="after")
+    out = clean(blocks(spark, {}, {"hash": "  0x5e1f  ", "miner": "  0xsealer7  "}), BLOCKS).collect()
+    assert [r.hash for r in out] == ["0x5e1f", "0x5e1f"]
+    assert {r.miner for r in out} == {"0xsealer7"}
+    after = clean(blocks(spark, {}, {"hash": "  0x5e1f  ", "miner": "  0xsealer7  "}), BLOCKS, dedup="after")
     assert after.count() == 1
 
 
 def test_blocks_only_spaces_are_trimmed(spark):
-    out = clean(blocks(spark, {"hash": "\t0xabc ", "miner": "   "}), BLOCKS).first()
-    assert out.hash == "\t0xabc "
+    out = clean(blocks(spark, {"hash": "\t0x5e1f ", "miner": "   "}), BLOCKS).first()
+    assert out.hash == "\t0x5e1f "
     assert out.miner == ""
 
 
@@ -89,7 +89,7 @@ def test_blocks_clean_types_and_values(spark):
     assert out.schema == BLOCKS.clean_schema or schema_diff(out.schema, BLOCKS.clean_schema).ok
     row = out.first()
     assert row.partition_date == dt.date(2026, 1, 15)
-    assert row.timestamp == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert row.timestamp == dt.datetime(2026, 1, 2, 0, 0, 2)
 
 
 def test_blocks_all_text_input_converts(spark):
@@ -97,7 +97,7 @@ def test_blocks_all_text_input_converts(spark):
     row = tuple(str(BASE_BLOCK[f.name]) for f in BLOCK_RAW.fields)
     out = clean(spark.createDataFrame([row], text), BLOCKS)
     assert schema_diff(out.schema, BLOCKS.clean_schema).ok
-    assert out.first().number == 1
+    assert out.first().number == 48211
 
 
 @pytest.mark.parametrize("bad", ["x", "1.5", "9223372036854775808"])
@@ -142,7 +142,7 @@ def test_blocks_gate_wrong_types(spark):
     "change, pattern, check",
     [
         ({"transaction_count": -1}, "transaction_count", "transaction_count_violations"),
-        ({"gas_used": 35000}, "gas_used.*gas_limit", "gas_used_exceeds_limit_violations"),
+        ({"gas_used": 64001}, "gas_used.*gas_limit", "gas_used_exceeds_limit_violations"),
         ({"base_fee_per_gas": 30000}, "base_fee_per_gas", "base_fee_exceeds_gas_used_violations"),
     ],
 )
@@ -257,10 +257,10 @@ def test_contracts_clean(spark):
 
 
 def test_contracts_integers_become_text(spark):
-    df = spark.createDataFrame([(123, 456), (789, 101112)], "address long, bytecode long")
+    df = spark.createDataFrame([(41, 9), (52, 8800)], "address long, bytecode long")
     out = clean(df, CONTRACTS)
     assert schema_diff(out.schema, CONTRACTS.clean_schema).ok
-    assert {r.address for r in out.collect()} == {"123", "789"}
+    assert {r.address for r in out.collect()} == {"41", "52"}
 
 
 def test_contracts_schema_gate(spark):
@@ -286,7 +286,7 @@ def test_schema_check_ignores_extras_order_and_nullability():
 
 
 def test_verdict_rows(spark):
-    df = clean(blocks(spark, {"gas_used": 35000}), BLOCKS)
+    df = clean(blocks(spark, {"gas_used": 64001}), BLOCKS)
     assert tuple(verdict(spark, df, BLOCKS).first()) == (
         "blocks", False, "gas_used_exceeds_limit_violations", 1
     )
