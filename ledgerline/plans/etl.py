@@ -40,9 +40,6 @@ from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.raw import extract, extract_with_date, read_raw, table_path
 from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange, TableSpec
 
-# Partition column of each warehouse table written by range and day loads.
-TARGET_PARTITIONS: dict[str, list[str]] = {"blocks": ["partition_date"]}
-
 
 def _range(start, end) -> DateRange:
     return DateRange.of(start, end)
@@ -254,7 +251,7 @@ def load_counted(
 ) -> tuple[DataFrame, int]:
     staged, counts = prepare_counted(spark, source, spec, date_range)
     gate(staged, spec, counts)
-    warehouse.append(staged, spec.target, TARGET_PARTITIONS.get(spec.name))
+    warehouse.append(staged, spec.target)
     return staged, counts["rows"]
 
 
@@ -331,7 +328,7 @@ def quarantine_load(
         f"{spec.name}-flagged",
     )
     passing = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-    warehouse.append(passing, spec.target, TARGET_PARTITIONS.get(spec.name))
+    warehouse.append(passing, spec.target)
     warehouse.append(flagged.where(F.size("broken_rules") > 0), quarantine_table)
     return flagged
 

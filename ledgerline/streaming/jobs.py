@@ -8,10 +8,11 @@ repeats output:
 
 * Exact repeats of earlier raw rows are dropped with streaming ``dropDuplicates`` (state
   store; no watermark, because a repeat may arrive at any time).
-* Appends go through ``foreachBatch`` into a ``_batch=<id>`` partition with dynamic
-  partition overwrite, so a micro-batch replayed after a failure replaces its own output.
-* Keyed merges rewrite only the hash buckets (``_bucket=<n>``) their keys fall in, and the
-  merge is a ``max`` over ordered structs, so replays and arrival order do not matter.
+* Appends mark their rows with the checkpoint and the micro-batch. Only the first batch
+  after a start can be a replay; it adds just those of its rows that aren't there yet.
+* The keyed merge of contracts rewrites only the delivery days that hold an arriving key. It is
+  a ``max`` over ordered structs, so replays and arrival order do not matter. Receiver totals
+  rewrite the hash buckets (``_bucket=<n>``) that their keys fall in.
 * Small results (per hour, per day) are streaming aggregations in complete mode whose
   whole result replaces the target table each micro-batch; late rows update their hour or
   day because no watermark ever evicts it.
@@ -26,10 +27,10 @@ from pyspark.sql import types as T
 from ledgerline.functions.convert import convert
 from ledgerline.functions.text import trim_spaces
 from ledgerline.operators.clean import enrich, normalise
-from ledgerline.operators.merge import latest_per_key
 from ledgerline.operators.quality import broken_rules
 from ledgerline.operators.staging import scratch_path, stage
 from ledgerline.plans.activity import BLOCK_FACTS, hourly_gas
+from ledgerline.sinks.merge import merge_rows
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.raw import in_range
 from ledgerline.spec import BLOCKS, CONTRACTS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS, DateRange
@@ -60,16 +61,6 @@ def _run(writer, checkpoint: str, available_now: bool):
     return query
 
 
-def _write_batch(df: DataFrame, warehouse: Warehouse, table: str, batch_id: int) -> None:
-    """Idempotent per-batch append: a replayed batch replaces its own partition."""
-    warehouse.replace_partitions(df.withColumn("_batch", F.lit(batch_id)), table, ["_batch"])
-
-
-def _read_appended(spark: SparkSession, warehouse: Warehouse, table: str, schema: T.StructType):
-    full = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
-    return warehouse.read(spark, table, full).select(*schema.fieldNames())
-
-
 def _defaults(spark: SparkSession, name: str, warehouse, checkpoint, start, end):
     return (
         warehouse if warehouse is not None else Warehouse.scratch(spark),
@@ -87,19 +78,24 @@ def _stream_load(spark, source, spec, name, start, end, warehouse, checkpoint, m
     raw = raw_stream(spark, source, spec.raw_table, rng, max_files).select(*spec.raw_columns)
     fresh = raw.dropDuplicates()
 
+    replayed = True
+
     def load(batch: DataFrame, batch_id: int) -> None:
+        nonlocal replayed
         flagged = stage(
             enrich(normalise(batch, spec), spec).withColumn("broken_rules", broken_rules(spec)),
             f"{name}-batch",
         )
-        _write_batch(flagged.where(F.size("broken_rules") == 0).drop("broken_rules"),
-                     warehouse, spec.target, batch_id)
-        _write_batch(flagged.where(F.size("broken_rules") > 0), warehouse,
-                     f"{spec.target}_QUARANTINE", batch_id)
+        write = warehouse.append_once if replayed else warehouse.append
+        mark = f"{checkpoint.rstrip('/')}#{batch_id}"
+        good = F.size("broken_rules") == 0
+        write(flagged.where(good).drop("broken_rules"), spec.target, mark)
+        write(flagged.where(~good), f"{spec.target}_QUARANTINE", mark)
+        replayed = False
 
     query = _run(fresh.writeStream.foreachBatch(load), checkpoint, available_now)
     schema = ENRICHED_BLOCKS_SCHEMA if spec is BLOCKS else spec.clean_schema
-    return query, _read_appended(spark, warehouse, spec.target, schema)
+    return query, warehouse.read(spark, spec.target, schema)
 
 
 def blocks_stream_load(
@@ -174,15 +170,11 @@ def contracts_stream_upsert(
     order = CONTRACT_ROWS.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(
-            spark, batch, warehouse, CONTRACTS.target, ["address"], CONTRACT_ROWS,
-            lambda stored, new: latest_per_key(stored, new, ["address"], order,
-                                               prefer_incoming=False),
-        )
+        arrived = stage(batch, "contracts-batch")
+        merge_rows(warehouse, CONTRACTS.target, arrived, ["address"], order, prefer_incoming=False)
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
-    full = T.StructType(CONTRACT_ROWS.fields + [T.StructField("_bucket", T.IntegerType())])
-    return warehouse.read(spark, CONTRACTS.target, full).select(*order)
+    return warehouse.read(spark, CONTRACTS.target, CONTRACT_ROWS)
 
 
 # --- running statistics --------------------------------------------------------------
@@ -204,8 +196,9 @@ def hourly_gas_stream(
     warehouse, checkpoint, rng = _defaults(spark, "hourly-gas", warehouse, checkpoint, start, end)
     raw = raw_stream(spark, source, BLOCKS.raw_table, rng, max_files).select(*BLOCKS.raw_columns)
     facts = normalise(raw, BLOCKS).select(*BLOCK_FACTS).dropDuplicates()
-    _run(_replace_each_batch(hourly_gas(facts), warehouse, "HOURLY_GAS"), checkpoint, available_now)
-    return warehouse.read(spark, "HOURLY_GAS")
+    hours = hourly_gas(facts)
+    _run(_replace_each_batch(hours, warehouse, "HOURLY_GAS"), checkpoint, available_now)
+    return warehouse.read(spark, "HOURLY_GAS", hours.schema)
 
 
 def rule_counts_stream(
@@ -222,7 +215,7 @@ def rule_counts_stream(
         *[F.count_if(F.expr(r.bad)).alias(r.name) for r in BLOCKS.rules],
     )
     _run(_replace_each_batch(counts, warehouse, "BLOCK_RULE_COUNTS"), checkpoint, available_now)
-    return warehouse.read(spark, "BLOCK_RULE_COUNTS")
+    return warehouse.read(spark, "BLOCK_RULE_COUNTS", counts.schema)
 
 
 RECEIVER_TOTALS = T.StructType(

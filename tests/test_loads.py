@@ -2,7 +2,9 @@
 restarts, upserts, quarantine and the all-text feed."""
 
 import datetime as dt
+import glob
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from ledgerline.plans.loads import LEDGER_SCHEMA
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.raw import read_raw, table_path
 from ledgerline.spec import BLOCKS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS
+from ledgerline.streaming import jobs
 
 # Delivery days of the sf0.01 tables whose rows pass every rule.
 GOOD = ("2026-01-05", "2026-01-12")
@@ -94,7 +97,7 @@ def test_restart_skips_done_days_and_replaces_a_cut_off_day(spark, sf001, scratc
     # A run that completed the first two days and was stopped while writing the third.
     done = loads.blocks_load_restart(spark, sf001, days[0], days[1], warehouse=wh)
     partial = etl.blocks_enrich(spark, sf001, days[2], days[2]).limit(1)
-    wh.replace_partitions(partial, "BLOCKS", ["partition_date"])
+    wh.append(partial, "BLOCKS", load=loads.BY_DAY)
     assert done.count() > 0
     out = loads.blocks_load_restart(spark, sf001, *GOOD, warehouse=wh)
     assert rows(out) == rows(etl.blocks_enrich(spark, sf001, *GOOD))
@@ -205,3 +208,91 @@ def test_raw_schema_check_lists_each_mismatch(spark, sf001):
         text_as("timestamp", "timestamp"),
     }
     assert got == expected
+
+
+def test_every_pair_of_writers_keeps_the_others_rows(spark, sf001, scratch):
+    day = "2026-01-05"
+    writers = {
+        "BLOCKS": (etl.blocks_load, loads.blocks_load_restart, jobs.blocks_stream_load),
+        "TRANSACTIONS": (
+            etl.transactions_load, loads.transactions_load_restart, jobs.transactions_stream_load,
+        ),
+        "CONTRACTS": (etl.contracts_load, loads.contracts_load_restart),
+    }
+    for table, jobs_of_table in writers.items():
+        for first, second in permutations(jobs_of_table, 2):
+            wh = Warehouse(root=f"{scratch}/{first.__name__}-{second.__name__}")
+            first(spark, sf001, day, day, warehouse=wh)
+            before = wh.read(spark, table).count()
+            second(spark, sf001, day, day, warehouse=wh)
+            assert before > 0 and wh.read(spark, table).count() == 2 * before
+
+
+def test_merges_leave_one_row_per_key_after_any_writer(spark, sf001, scratch):
+    wh = Warehouse(root=scratch)
+    etl.transactions_load(spark, sf001, *GOOD, warehouse=wh)
+    loads.transactions_load_restart(spark, sf001, *GOOD, warehouse=wh)
+    out = loads.transactions_upsert(spark, sf001, *GOOD, warehouse=wh)
+    expected = loads.transactions_upsert(
+        spark, sf001, *GOOD, warehouse=Warehouse(root=f"{scratch}/empty")
+    )
+    assert rows(out) == rows(expected)
+    assert wh.read(spark, "TRANSACTIONS").count() == expected.count()
+    contracts = Warehouse(root=f"{scratch}/contracts")
+    etl.contracts_load(spark, sf001, warehouse=contracts)
+    merged = rows(jobs.contracts_stream_upsert(spark, sf001, warehouse=contracts))
+    again = loads.contracts_upsert(spark, sf001, warehouse=contracts)
+    assert rows(again) == merged
+    assert max(Counter(key[0] for key in merged).values()) == 1
+
+
+def test_upsert_rewrites_only_days_that_hold_its_keys(spark, scratch):
+    # Made-up contracts: a day that is emptied, one that loses a row and one that stays.
+    wh = Warehouse(root=f"{scratch}/wh")
+    schema = "address string, bytecode string, partition_date date"
+    day = [dt.date(2026, 1, d) for d in range(1, 6)]
+    old = [("0xa", "1", day[0]), ("0xb", "1", day[1]), ("0xc", "1", day[1]), ("0xd", "1", day[2])]
+    wh.append(spark.createDataFrame(old, schema), "CONTRACTS")
+    kept = sorted(glob.glob(f"{scratch}/wh/CONTRACTS/partition_date=2026-01-03/*"))
+    new = [("2026-01-04", "0xa", "2"), ("2026-01-04", "0xb", "2"), ("2026-01-05", "0xe", None)]
+    raw = spark.createDataFrame(new, "date string, address string, bytecode string")
+    raw.write.parquet(f"{scratch}/chain_contracts.parquet")
+    for _ in range(2):
+        loads.contracts_upsert(spark, scratch, warehouse=wh)
+        stored = wh.read(spark, "CONTRACTS").select("address", "bytecode", "partition_date")
+        assert {tuple(r) for r in stored.collect()} == {
+            ("0xa", "2", day[3]), ("0xb", "2", day[3]), ("0xc", "1", day[1]),
+            ("0xd", "1", day[2]), ("0xe", None, day[4]),
+        }
+        assert stored.count() == 5
+    assert sorted(glob.glob(f"{scratch}/wh/CONTRACTS/partition_date=2026-01-03/*")) == kept
+
+
+def test_a_cut_off_write_is_completed_once(spark, scratch):
+    wh = Warehouse(root=scratch)
+    whole = spark.range(10).withColumn("n", F.lit(None).cast("double"))
+    wh.append(whole.limit(4), "T", load="stream#3")
+    wh.append(whole, "T", load="stream#2")
+    for _ in range(2):
+        wh.append_once(whole, "T", "stream#3")
+    assert rows(wh.read(spark, "T").groupBy("_load").count()) == Counter(
+        {("stream#2", 10): 1, ("stream#3", 10): 1}
+    )
+
+
+def test_transaction_days_are_replaced(spark, sf001, scratch):
+    wh = Warehouse(root=scratch)
+    etl.transactions_load(spark, sf001, GOOD[0], GOOD[0], warehouse=wh)
+    undated = wh.read(spark, "TRANSACTIONS").count()
+    for _ in range(2):
+        out = loads.transactions_day_overwrite(spark, sf001, *GOOD, warehouse=wh)
+    days = [dt.date(2026, 1, d) for d in range(5, 13)]
+    expected = Counter()
+    for day in days:
+        daily = etl.transactions_clean(spark, sf001, day, day)
+        expected += rows(daily.withColumn("partition_date", F.lit(day)))
+    assert rows(out) == expected
+    assert wh.read(spark, "TRANSACTIONS").count() == undated + sum(expected.values())
+    with pytest.raises(GateError):
+        loads.transactions_day_overwrite(spark, sf001, *BAD, warehouse=wh)
+    assert wh.read(spark, "TRANSACTIONS").count() == undated + sum(expected.values())
