@@ -159,3 +159,21 @@ def reachable_within(sources: DataFrame, edges: DataFrame, max_hops: int) -> Dat
         reached = step if reached is None else stage(reached.unionByName(step), "reach-all")
         frontier = step.select("source", "node")
     return reached
+
+
+def reach_sketches(edges: DataFrame, max_hops: int, lg_k: int = 11) -> DataFrame:
+    """(src, sketch): an HLL sketch of the nodes that 1..max_hops directed edges lead to."""
+    edges = stage(edges, "sketch-edges")
+    hubs = stage(hot_keys(edges, ["dst"]), "sketch-hubs")
+    direct = stage(edges.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sketch")), "sketch")
+    reached = direct
+    for _ in range(max_hops - 1):
+        behind = reached.select(F.col("src").alias("dst"), "sketch")
+        further = salted_join(edges, behind, ["dst"], spread_by=["src"], hot=hubs)
+        reached = stage(
+            direct.unionByName(further.select("src", "sketch"))
+            .groupBy("src")
+            .agg(F.hll_union_agg("sketch").alias("sketch")),
+            "sketch",
+        )
+    return reached

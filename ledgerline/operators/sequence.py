@@ -3,9 +3,10 @@
 A window "this row and the N rows before it in (a, b, ...) order" has no partition key, so
 ``Window.orderBy(...)`` alone would move every row into one task. Instead:
 
-1. Bucket rows by approximate quantiles of the first order column (bounds computed once
-   and embedded as literals, so the bucketing is deterministic on retries).
-2. Count rows per bucket (one small row per bucket) and turn the counts into offsets, which
+1. Range-partition the rows by the whole order and write them once with their partition's
+   number. Spark sizes the partitions from the data, and rows that agree on the first columns
+   are split by the later ones.
+2. Count rows per partition (one small row each) and turn the counts into offsets, which
    gives every row its exact global position.
 3. Cut the positions into chunks of ``chunk_rows`` and copy the last N rows of each chunk
    into the next one as a read-only halo; a window partitioned by chunk then sees every
@@ -15,33 +16,26 @@ A window "this row and the N rows before it in (a, b, ...) order" has no partiti
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from ledgerline.operators.staging import stage
+
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def with_positions(df: DataFrame, order: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_positions(df: DataFrame, order: list[str]) -> DataFrame:
     """``df`` plus ``_pos``: the 0-based position of each row in ``order`` (a total order)."""
-    first = order[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(first, probs, 0.001))) if buckets > 1 else []
-    if bounds:
-        bound_array = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(bound_array, lambda b: b < F.col(first)))
-    else:
-        bucket = F.lit(0)
-    bucketed = df.withColumn("_bucket", bucket.cast("int"))
-    counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order])
-    return bucketed.withColumn("_pos", offset + F.row_number().over(within) - 1).drop("_bucket")
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = stage(ranged, "ordered")
+    counts = dict(tuple(r) for r in ranged.groupBy("_part").count().collect())
+    sizes = [counts.get(part, 0) for part in range(max(counts, default=0) + 1)]
+    starts = F.lit([0, *accumulate(sizes)]).cast("array<bigint>")
+    within = Window.partitionBy("_part").orderBy(*order)
+    position = F.get(starts, F.col("_part")) + F.row_number().over(within) - 1
+    return ranged.withColumn("_pos", position).drop("_part")
 
 
 def sliding_window(
@@ -52,7 +46,7 @@ def sliding_window(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``aggregates(w)`` where ``w`` frames each row and up to ``preceding`` rows
-    before it in ``order``. The first column of ``order`` must be numeric."""
+    before it in ``order``."""
     chunk_rows = max(chunk_rows, preceding + 1)
     positioned = with_positions(df, order)
     chunk = F.floor(F.col("_pos") / chunk_rows)

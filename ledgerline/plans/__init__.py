@@ -17,6 +17,7 @@ MODULES = (
     "ledgerline.plans.audits",
     "ledgerline.plans.reconcile",
     "ledgerline.plans.activity",
+    "ledgerline.plans.accounts",
     "ledgerline.plans.contracts",
     "ledgerline.plans.approx",
     "ledgerline.plans.graph",

@@ -1,10 +1,8 @@
 """Approximate statistics for very large ranges, with stated error bounds.
 
-* Distinct counts use the Apache DataSketches HLL sketch built into Spark
-  (``hll_sketch_agg``): sketches are built per partition and merged, so only fixed-size
-  sketches are shuffled. Small cardinalities stay exact: the sketch keeps individual
-  coupons until it grows past its list and set modes, and days whose estimate is small are
-  recounted exactly over their own (few) rows.
+* Distinct counts use the Apache DataSketches theta sketch built into Spark: sketches are
+  built per partition and merged, so only sketches of bounded size are shuffled. A theta
+  sketch holds the hashes themselves up to its size, so small counts are exact.
 * Percentiles use ``percentile_approx`` (a mergeable quantile summary) with a rank error
   of at most n / accuracy.
 * Heavy hitters are counted per receiver with map-side partial aggregation, which
@@ -25,48 +23,27 @@ from ledgerline.plans.activity import _address_days, _price_entries, _raw_txs
 from ledgerline.plans.etl import _range, clean_table
 from ledgerline.spec import TRANSACTIONS
 
-# log2 of the HLL sketch's bucket count; relative standard error about 1.04 / sqrt(2^k).
+# log2 of the hashes a sketch keeps; relative standard error 1 / sqrt(2^k).
 DAILY_LG_K = 14
 GLOBAL_LG_K = 16
-# Estimates at or below this are recounted exactly (the contract of exactness is 1000).
-EXACT_BELOW = 4000
 
 
 def daily_active_addresses_approx(
     spark: SparkSession, source: str, start=None, end=None
 ) -> DataFrame:
     """Per UTC day: estimated distinct active addresses (exact for small days)."""
-    rows = _address_days(spark, source, _range(start, end)).select("block_date", "address")
-    estimates = rows.groupBy("block_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("address", DAILY_LG_K)).alias("estimate")
-    )
-    small_days = estimates.where(F.col("estimate") <= EXACT_BELOW).select("block_date")
-    # At most one row per calendar day, so broadcasting the small days is bounded.
-    exact = (
-        rows.join(F.broadcast(small_days), "block_date", "left_semi")
-        .groupBy("block_date")
-        .agg(F.countDistinct("address").alias("exact"))
-    )
-    return estimates.join(exact, "block_date", "left").select(
-        "block_date",
-        F.coalesce("exact", "estimate").cast("long").alias("active_addresses_estimate"),
+    rows = _address_days(spark, source, _range(start, end))
+    sketch = F.theta_sketch_agg("address", DAILY_LG_K)
+    return rows.groupBy("block_date").agg(
+        F.theta_sketch_estimate(sketch).alias("active_addresses_estimate")
     )
 
 
 def distinct_senders_approx(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """Estimated distinct sending addresses of the range (exact when small)."""
-    senders = (
-        clean_table(spark, source, TRANSACTIONS, _range(start, end))
-        .select("from_address")
-        .where(F.col("from_address").isNotNull())
-    )
-    estimate = senders.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", GLOBAL_LG_K)).alias("e")
-    )
-    # One scalar reaches the driver; only a small range is recounted exactly.
-    if estimate.first()["e"] <= EXACT_BELOW:
-        return senders.agg(F.countDistinct("from_address").alias("senders_estimate"))
-    return estimate.select(F.col("e").cast("long").alias("senders_estimate"))
+    txs = clean_table(spark, source, TRANSACTIONS, _range(start, end))
+    sketch = F.theta_sketch_agg("from_address", GLOBAL_LG_K)
+    return txs.agg(F.theta_sketch_estimate(sketch).alias("senders_estimate"))
 
 
 def gas_price_percentiles_approx(

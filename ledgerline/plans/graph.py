@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import graph
-from ledgerline.operators.topk import top_k
 from ledgerline.plans.etl import _range, clean_table
 from ledgerline.spec import TRANSACTIONS
 
@@ -22,6 +21,15 @@ def _nodes(txs: DataFrame) -> DataFrame:
     return sides.where(F.col("node").isNotNull()).distinct()
 
 
+def _value_edges(txs: DataFrame) -> DataFrame:
+    """Distinct (src, dst) pairs between which value moved."""
+    both = F.col("from_address").isNotNull() & F.col("to_address").isNotNull()
+    edges = txs.where(both & (F.col("value") > 0))
+    return edges.select(
+        F.col("from_address").alias("src"), F.col("to_address").alias("dst")
+    ).distinct()
+
+
 def address_clusters(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """Connected groups of addresses (transactions in either direction), labelled by the
     smallest address, with their sizes."""
@@ -62,21 +70,28 @@ def funds_reachability(
 ) -> DataFrame:
     """Addresses reachable from each source within ``max_hops`` value transfers.
 
-    Without explicit sources, the five addresses sending value to the most distinct
-    receivers are traced.
+    Without explicit sources, every address that sends value is traced.
     """
-    txs = _clean_txs(spark, source, start, end)
-    edges = (
-        txs.where(
-            F.col("from_address").isNotNull() & F.col("to_address").isNotNull() & (F.col("value") > 0)
-        )
-        .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
-        .distinct()
-    )
+    edges = _value_edges(_clean_txs(spark, source, start, end))
     if sources is None:
-        fanout = edges.groupBy(F.col("src").alias("source")).agg(F.count(F.lit(1)).alias("n"))
-        starts = top_k(fanout, [F.desc("n"), F.asc("source")], 5).select("source")
+        starts = edges.select(F.col("src").alias("source")).distinct()
     else:
         starts = spark.createDataFrame([(s,) for s in sources], "source string")
     reached = graph.reachable_within(starts, edges, max_hops)
     return reached.select("source", F.col("node").alias("address"), F.col("hops").cast("int"))
+
+
+def funds_reachability_sources(
+    spark: SparkSession, source: str, start=None, end=None, max_hops: int = 3
+) -> DataFrame:
+    """For every address that sends value, about how many addresses it reaches within
+    ``max_hops`` transfers.
+
+    Receivers are kept as sketches of bounded size (standard error about 2%), which move one
+    edge back per hop; no pair of source and reached address is ever written out.
+    """
+    edges = _value_edges(_clean_txs(spark, source, start, end))
+    reached = graph.reach_sketches(edges, max_hops)
+    return reached.select(
+        F.col("src").alias("source"), F.hll_sketch_estimate("sketch").alias("reached")
+    )

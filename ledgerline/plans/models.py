@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import trim_spaces
 from ledgerline.functions.time import utc_date_of_epoch
+from ledgerline.operators.joins import salted_join
 from ledgerline.operators.sequence import sliding_window
 from ledgerline.plans.activity import distinct_blocks, hourly_gas
 from ledgerline.sources.raw import read_raw, table_path
@@ -127,14 +128,17 @@ def tx_failure_model(
     train = rows.where(F.col("block_timestamp") < cutoff)
     score = rows.where(F.col("block_timestamp") >= cutoff)
     prior = train.agg(F.avg("failed")).first()[0] or 0.0
-    history = train.where(F.col("to_address").isNotNull()).groupBy("to_address").agg(
-        ((F.sum("failed") + F.lit(10.0 * prior)) / (F.count(F.lit(1)) + F.lit(10.0))).alias("recv_rate"),
-        F.log1p(F.count(F.lit(1))).alias("recv_volume"),
-    )
-
-    def features(df: DataFrame) -> DataFrame:
+    # A receiver's failure rate comes from earlier transactions than the rows it describes.
+    middle = train.agg(F.percentile_approx("block_timestamp", 0.5)).first()[0] or 0
+    earlier = train.where(F.col("block_timestamp") < middle)
+    later = train.where(F.col("block_timestamp") >= middle)
+
+    def features(df: DataFrame, past: DataFrame) -> DataFrame:
+        history = past.where(F.col("to_address").isNotNull()).groupBy("to_address").agg(
+            ((F.sum("failed") + F.lit(10.0 * prior)) / (F.count(F.lit(1)) + F.lit(10.0))).alias("recv_rate"),
+        )
         return (
-            df.join(history, "to_address", "left")
+            salted_join(df, history, ["to_address"], "left")
             .select(
                 "*",
                 F.log1p(F.coalesce(F.col("gas"), F.lit(0)).cast("double")).alias("f_gas"),
@@ -143,22 +147,22 @@ def tx_failure_model(
                 F.coalesce(F.col("transaction_type"), F.lit(0)).cast("double").alias("f_type"),
                 F.col("to_address").isNull().cast("double").alias("f_create"),
             )
-            .fillna({"recv_rate": prior, "recv_volume": 0.0})
+            .fillna({"recv_rate": prior})
         )
 
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["f_type"], outputCols=["type_vec"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["f_gas", "f_price", "f_value", "type_vec", "f_create", "recv_rate", "recv_volume"],
+                inputCols=["f_gas", "f_price", "f_value", "type_vec", "f_create", "recv_rate"],
                 outputCol="features",
             ),
             LogisticRegression(featuresCol="features", labelCol="failed", maxIter=100, regParam=0.001),
         ]
     )
-    model = pipeline.fit(features(train))
+    model = pipeline.fit(features(later, earlier))
     p = _probability()
-    return model.transform(features(score)).select(
+    return model.transform(features(score, train)).select(
         "hash",
         "block_hash",
         utc_date_of_epoch(F.col("block_timestamp")).alias("block_date"),

@@ -7,10 +7,15 @@ optimizer (AQE picks broadcast or sort-merge from runtime sizes).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.etl import _range, clean_table
+from ledgerline.operators.clean import enrich
+from ledgerline.operators.quality import broken_rules
+from ledgerline.plans.etl import _range, _warehouse, clean_table
+from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.raw import read_raw, table_path
 from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange
 
@@ -183,3 +188,44 @@ def contract_block_link(spark: SparkSession, source: str) -> DataFrame:
     numbers = read_raw(spark, table_path(source, "chain_blocks"), None, ["number"])
     numbers = numbers.where(F.col("number").isNotNull()).distinct()
     return rows.join(numbers, rows["block_number"] == numbers["number"], "left_anti")
+
+
+def warehouse_reconcile(
+    spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Per warehouse table: rows that a load of the range should have left and that are
+    missing, and rows that the table holds too often.
+
+    Copies count. An absent table counts as empty; without a warehouse all three are absent.
+    Reads the warehouse only.
+    """
+    warehouse = _warehouse(spark, warehouse)
+    date_range = _range(start, end)
+    reports = []
+    for spec in (BLOCKS, TRANSACTIONS, CONTRACTS):
+        rows = enrich(clean_table(spark, source, spec, date_range), spec)
+        expected = rows.where(F.size(broken_rules(spec)) == 0) if spec.rules else rows
+        held = warehouse.read(spark, spec.target, rows.schema)
+        if spec.keep_date:
+            in_range = F.col("partition_date").between(
+                F.lit(date_range.start), F.lit(date_range.end)
+            )
+            held = held.where(in_range)
+        sides = expected.select("*", F.lit(1).alias("_expected"), F.lit(0).alias("_held"))
+        both = sides.unionByName(held.select("*", F.lit(0).alias("_expected"), F.lit(1).alias("_held")))
+        copies = both.groupBy(*rows.columns).agg(
+            F.sum("_expected").alias("e"), F.sum("_held").alias("h")
+        )
+
+        def total(c):
+            return F.coalesce(F.sum(c), F.lit(0))
+
+        reports.append(
+            copies.agg(
+                total("e").alias("expected_rows"),
+                total("h").alias("held_rows"),
+                total(F.greatest(F.col("e") - F.col("h"), F.lit(0))).alias("missing_rows"),
+                total(F.greatest(F.col("h") - F.col("e"), F.lit(0))).alias("surplus_rows"),
+            ).select(F.lit(spec.name).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, reports)

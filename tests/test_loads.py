@@ -3,14 +3,16 @@ restarts, upserts, quarantine and the all-text feed."""
 
 import datetime as dt
 import glob
+import json
 from collections import Counter
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ledgerline.operators.quality import GateError
-from ledgerline.plans import etl, loads
+from ledgerline.plans import etl, loads, reconcile
 from ledgerline.plans.loads import LEDGER_SCHEMA
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.raw import read_raw, table_path
@@ -182,13 +184,14 @@ def test_feed_quarantine_flags_values(spark, scratch):
         "date", "number", "total_difficulty", "size", "gas_used", "base_fee_per_gas", "timestamp"
     ]
     assert got["0xb"].gas_limit == 42 and got["0xb"].difficulty == 1.5
-    # The unpadded date puts the bad rows in no range; a bad number in range fails the load.
-    good_only = loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh2"))
-    assert [r.hash for r in good_only.collect()] == ["0xa"]
-    worse = [("2026-01-06" if c == "date" else v) for c, v in zip(cols, bad)]
-    spark.createDataFrame([tuple(worse)], df.schema).write.mode("append").parquet(path)
+    # A date that does not convert is in every range, so it fails the load.
+    wh = Warehouse(root=f"{scratch}/wh2")
     with pytest.raises(Exception, match="does not convert"):
-        loads.block_feed_load(spark, scratch, warehouse=Warehouse(root=f"{scratch}/wh3"))
+        loads.block_feed_load(spark, scratch, warehouse=wh)
+    assert not wh.exists(spark, "BLOCKS")
+    good_only = f"{scratch}/good"
+    df.where("hash = '0xa'").write.parquet(f"{good_only}/block_feed.parquet")
+    assert [r.hash for r in loads.block_feed_load(spark, good_only, warehouse=wh).collect()] == ["0xa"]
 
 
 def test_raw_schema_check_lists_each_mismatch(spark, sf001):
@@ -296,3 +299,63 @@ def test_transaction_days_are_replaced(spark, sf001, scratch):
     with pytest.raises(GateError):
         loads.transactions_day_overwrite(spark, sf001, *BAD, warehouse=wh)
     assert wh.read(spark, "TRANSACTIONS").count() == undated + sum(expected.values())
+
+
+def test_contract_days_load_once_and_reconcile(spark, sf001, scratch):
+    wh = Warehouse(root=scratch)
+    for _ in range(2):
+        out = loads.contracts_load_restart(spark, sf001, *GOOD, warehouse=wh)
+    expected = Counter()
+    for day in range(5, 13):
+        date = dt.date(2026, 1, day)
+        expected += rows(etl.contracts_clean(spark, sf001, date, date))
+    assert rows(out) == expected
+    for copies in (1, 2):
+        etl.blocks_load(spark, sf001, *GOOD, warehouse=wh)
+        report = reconcile.warehouse_reconcile(spark, sf001, *GOOD, warehouse=wh).collect()
+        blocks, txs, contracts = (tuple(r)[1:] for r in report)
+        n = etl.blocks_enrich(spark, sf001, *GOOD).count()
+        assert blocks == (n, copies * n, 0, (copies - 1) * n)
+        assert txs[0] > 0 and txs == (txs[0], 0, txs[0], 0)
+        assert contracts[2] == 0 and contracts[1] == sum(expected.values())
+
+
+def recorded_source():
+    """A connector without a path that writes what it was asked to do into a file."""
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options, columns):
+            self.options, self.columns = options, columns
+
+        def write(self, iterator):
+            message = WriterCommitMessage()
+            message.rows = sum(1 for _ in iterator)
+            return message
+
+        def commit(self, messages):
+            total = sum(m.rows for m in messages if m)
+            done = {"table": self.options["dbtable"], "columns": self.columns, "rows": total}
+            with open(self.options["log"], "w") as f:
+                json.dump(done, f)
+
+    class Recorded(DataSource):
+        @classmethod
+        def name(cls):
+            return "recorded"
+
+        def writer(self, schema, overwrite):
+            return Writer(dict(self.options), schema.fieldNames())
+
+    return Recorded
+
+
+def test_connectors_get_the_table_name_and_only_the_tables_columns(spark, sf001, scratch):
+    spark.dataSource.register(recorded_source())
+    options = (("dbtable", "overridden"), ("log", f"{scratch}/log"))
+    out = etl.transactions_load(
+        spark, sf001, *GOOD, warehouse=Warehouse(format="recorded", options=options)
+    )
+    with open(f"{scratch}/log") as f:
+        written = json.load(f)
+    expected = {"table": "TRANSACTIONS", "columns": TRANSACTIONS.clean_columns, "rows": out.count()}
+    assert written == expected

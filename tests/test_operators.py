@@ -14,7 +14,7 @@ from ledgerline.operators.merge import latest_per_key
 from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
 from ledgerline.operators.topk import top_k_per_group
-from ledgerline.plans import activity, approx, etl, graph
+from ledgerline.plans import accounts, activity, approx, etl, graph
 
 
 def rows(df):
@@ -213,3 +213,22 @@ def test_reachability_against_brute_force(spark, sf001):
             want[(s, b)] = h
     got = {(r.source, r.address): r.hops for r in graph.funds_reachability(spark, sf001, sources=sources).collect()}
     assert got == want
+
+
+def test_reach_estimates_are_close_for_every_source(spark, sf001):
+    exact = Counter(r.source for r in graph.funds_reachability(spark, sf001).collect())
+    estimates = {r.source: r.reached for r in graph.funds_reachability_sources(spark, sf001).collect()}
+    assert estimates.keys() == exact.keys()
+    errors = sorted(abs(estimates[s] - n) / n for s, n in exact.items())
+    assert errors[int(0.95 * len(errors))] <= 0.1 and errors[-1] <= 0.3
+
+
+def test_enclosed_transactions_with_several_places_count_once(spark, scratch):
+    # Made-up block: b's first transaction is recorded at two places inside a's span.
+    places = [("1", "a", 0), ("2", "b", 1), ("2", "b", 2), ("3", "c", 3), ("4", "a", 4), ("5", "b", 5)]
+    rows = [("2026-01-05", h, "k", s, "to", i) for h, s, i in places]
+    columns = "date string, hash string, block_hash string, from_address string, to_address string, transaction_index long"
+    spark.createDataFrame(rows * 2, columns).write.parquet(f"{scratch}/chain_txs.parquet")
+    got = {(r.from_address, r.first_index, r.last_index, r.enclosed)
+           for r in accounts.sandwich_candidates(spark, scratch).collect()}
+    assert got == {("a", 0, 4, 2), ("b", 1, 5, 2)}
