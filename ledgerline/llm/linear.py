@@ -20,6 +20,10 @@ from ledgerline.llm.grams import slices
 #: Texts longer than this many characters are scored, but not used for training.
 MAX_TRAINING_CHARS = 1_000_000
 
+#: Bytes of text whose features are taken at once; finding them takes over 100 times as much
+#: memory.
+EXAMPLE_BYTES = 1 << 19
+
 #: (text's index, feature id, value) of every feature found in some texts.
 Features = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -93,7 +97,7 @@ def examples(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """(distinct feature ids, summed values or with ``once`` ones) of each text, and the bias."""
     found = []
-    for begin, end in slices(texts):
+    for begin, end in slices(texts, EXAMPLE_BYTES):
         n = end - begin
         row, feature, value = features(texts.slice(begin, n))
         row, feature = np.append(np.arange(n), row), np.append(np.zeros(n, np.int64), feature)
