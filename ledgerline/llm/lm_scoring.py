@@ -4,137 +4,211 @@ Two bigram models, one of a target corpus and one of the background, share a voc
 their smoothing. A document's score is the mean difference of the two losses over its words:
 negative scores read like the target.
 
-The vocabulary has a fixed number of frequent words, so counts and models are bounded by its
-square at any corpus size; all documents are counted, whole. Documents are first written as
-two-byte word ids, which is all that counting, joining and scoring read. Tasks count their own
-rows and Spark adds the counts up.
+Every word and every pair of neighbouring words counts, however rare. No task and no driver
+holds a whole model: documents are packed into blocks of bounded size, each block sends the
+counts of its distinct words and pairs to ranges of their hashes, where they are added up, and
+gets back the totals of just those. A frequent pair is one entry a block, so none is hot.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from ledgerline.llm.grams import NOT_LETTERS_OR_DIGITS, Texts, map_texts, slices, spans
+from ledgerline.llm.grams import NOT_LETTERS_OR_DIGITS, Texts, mix, slices, spans
 from ledgerline.operators.staging import stage
 
-VOCABULARY = 2046
 #: How many words the unigram estimate weighs in each context.
 PRIOR = 20.0
+#: Bytes of text in a block, which one task holds.
+BLOCK_BYTES = 12 << 20
+#: Words of text for each range of hashes, whose counts one task adds up.
+RANGE_WORDS = 1 << 20
+_ONE = np.uint64(1)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass
-class Vocabulary:
-    """Word hashes in order; a word's id is its place. One more id stands for other words."""
-
-    hashes: np.ndarray
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values first, as they are much alike."""
+    planes = values.reshape(-1, 1).view(np.uint8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The word ids of each text, two bytes each, compressed as they get shuffled."""
-        words = spans(Texts.of(texts).lower_ascii(), NOT_LETTERS_OR_DIGITS)
-        at = np.searchsorted(self.hashes, words.hash)
-        known = np.append(self.hashes, np.uint64(0))[at] == words.hash
-        ids = np.where(known & (at < len(self.hashes)), at, len(self.hashes)).astype("<u2")
-        ends = np.searchsorted(words.row, np.arange(len(texts) + 1))
-        return [zlib.compress(ids[a:b].tobytes(), 1) for a, b in zip(ends, ends[1:], strict=False)]
 
+def unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
-def fit_vocabulary(docs: DataFrame, text: str, size: int = VOCABULARY) -> Vocabulary:
-    """The most frequent words of all documents; of equally frequent ones the smallest hashes."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(0)):
-                words = spans(Texts.of(batch.column(0).slice(a, b - a)).lower_ascii(), NOT_LETTERS_OR_DIGITS)
-                found, n = np.unique(words.hash, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    counts = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stage(counts, "words")
-    # Few words are as frequent as the last one that gets in: only those are sorted.
-    level = F.floor(F.log2("n") * 8).cast("int")
-    least, above = 0, 0
-    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        least, above = r["level"], above + r["count"]
-        if above >= size:
-            break
-    top = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size)
-    return Vocabulary(np.sort(top.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
-
-
-def encode(docs: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
-    """(``key``, words): every document as word ids, written once for all that follows."""
-    added = StructType([StructField("words", BinaryType())])
-    return stage(map_texts(docs, text, [key], added, lambda texts: [vocabulary.encode(texts)]), "word-ids")
-
-
-def bigrams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, previous id * (size + 2) + id) for every word; a text begins after id size + 1."""
-    found = [zlib.decompress(x) for x in words.to_pylist()]
-    ids = np.frombuffer(b"".join(found), "<u2").astype(np.int64)
-    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 2
-    row = np.repeat(np.arange(len(words)), lengths)
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = size + 1
-    return row, before * (size + 2) + ids
-
-
-def count_bigrams(encoded: DataFrame, size: int) -> np.ndarray:
-    """Occurrences of every pair of neighbouring ids, as a square matrix."""
-    cells = (size + 2) ** 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
-        for batch in batches:
-            for a in range(0, len(batch), 500):
-                pair, n = np.unique(bigrams(batch.column(0).slice(a, 500), size)[1], return_counts=True)
-                total[pair] += n
-        pair = np.flatnonzero(total)
-        for a in range(0, len(pair), 100_000):
-            part = pair[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["pair", "n"])
+@dataclass
+class Block:
+    """Texts as places in the sorted hashes of their distinct words; word hashes are odd."""
 
-    counted = encoded.select("words").mapInArrow(count, "pair int, n long")
-    found = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    result = np.zeros(cells, np.int64)
-    result[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return result.reshape(size + 2, size + 2)
+    hashes: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    @staticmethod
+    def of(words: np.ndarray, lengths: np.ndarray) -> Block:
+        hashes, ids = np.unique(words | _ONE, return_inverse=True)
+        return Block(hashes, ids, lengths)
+
+    def row(self) -> list:
+        return [
+            len(self.hashes),
+            len(self.ids),
+            pack(np.diff(self.hashes, prepend=np.uint64(0))),
+            pack(self.ids.astype(np.uint32)),
+            self.lengths.tolist(),
+        ]
+
+    @staticmethod
+    def restore(row: dict) -> Block:
+        hashes = np.cumsum(unpack(row["hashes"], row["n_hashes"], np.uint64), dtype=np.uint64)
+        ids = unpack(row["ids"], row["n_ids"], np.uint32).astype(np.int64)
+        return Block(hashes, ids, np.array(row["lengths"], np.int64))
+
+    def begins(self) -> np.ndarray:
+        """Where the texts that have words begin."""
+        return (np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(sorted hashes of distinct words and pairs, each word's place, each pair's place).
+
+        There is one pair for every word of the texts, with the word before it or, at the
+        beginning of a text, with none. Pair hashes are even.
+        """
+        words = self.hashes[self.ids]
+        before = np.roll(words, 1)
+        before[self.begins()] = 0
+        pairs = mix(before * _FACTOR + words) & ~_ONE
+        found, place = np.unique(np.concatenate((self.hashes, pairs)), return_inverse=True)
+        return found, place[: len(self.hashes)], place[len(self.hashes) :]
+
+    def counts(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hashes, their counts in four rows: all, target, and of those the ends of texts).
+
+        ``target`` has the places of the texts that belong to the target corpus.
+        """
+        found, word, pair = self.entries()
+        chosen = np.repeat(np.isin(np.arange(len(self.lengths)), target), self.lengths)
+        ends = np.cumsum(self.lengths)[self.lengths > 0] - 1
+        places = word[self.ids]
+        count = lambda *x: np.bincount(np.concatenate(x), minlength=len(found))
+        last = [places[ends], places[ends[chosen[ends]]]]
+        return found, np.array([count(places, pair), count(places[chosen], pair[chosen]), *map(count, last)])
+
+    def losses(self, counts: np.ndarray, totals: Totals) -> list[np.ndarray]:
+        """(words, mean target loss, mean background loss, their difference) of each text."""
+        _, word, pair = self.entries()
+        row = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        means = []
+        for k, (words, texts) in enumerate([totals.background, totals.target]):
+            share = (counts[k][word] + 1.0) / (words + totals.vocabulary)
+            context = np.roll((counts[k] - counts[k + 2])[word][self.ids], 1)
+            context[self.begins()] = texts
+            loss = -np.log((counts[k][pair] + PRIOR * share[self.ids]) / (context + PRIOR))
+            means.append(np.bincount(row, loss, len(self.lengths)) / np.maximum(self.lengths, 1))
+        background, target = means
+        return [self.lengths, target, background, target - background]
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """-log p(word | previous word) in nats, interpolated with the word's own share."""
-    words = counts.sum(0) + 1.0
-    share = words / words.sum()
-    context = counts.sum(1, keepdims=True)
-    return -np.log((counts + PRIOR * share) / (context + PRIOR)).astype(np.float32)
+@dataclass
+class Totals:
+    """Distinct words, and (words, texts that have words) of each corpus."""
 
+    vocabulary: int
+    background: tuple[int, int]
+    target: tuple[int, int]
 
-@dataclass
-class DomainModel:
-    """Losses by pair of ids, of the target and of the background."""
 
-    target: np.ndarray
-    background: np.ndarray
+def pack_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """All documents in blocks, written once for all that follows."""
+    most = BLOCK_BYTES
+    schema = StructType([StructField("keys", ArrayType(docs.schema[key].dataType))])
+    for name, kind in [("block", "long"), ("n_hashes", "long"), ("n_ids", "long"), ("hashes", "binary"), ("ids", "binary")]:
+        schema = schema.add(name, kind)
+    schema = schema.add("lengths", ArrayType(LongType()))
+    kinds = [to_arrow_type(f.dataType) for f in schema]
 
-    def score(self, words: pa.Array) -> list[np.ndarray]:
-        row, pair = bigrams(words, len(self.target) - 2)
-        n = np.bincount(row, minlength=len(words))
-        mean = lambda loss: np.bincount(row, loss.ravel()[pair], minlength=len(words)) / np.maximum(n, 1)
-        target, background = mean(self.target), mean(self.background)
-        return [n.astype(np.int64), target, background, target - background]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, held = TaskContext.get().partitionId() << 32, 0, []
 
+        def block() -> pa.RecordBatch:
+            keys, *parts = zip(*held, strict=True)
+            row = [pa.concat_arrays(keys).to_pylist(), number, *Block.of(*map(np.concatenate, parts)).row()]
+            return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=schema.names)
 
-def score_documents(
-    docs: DataFrame, key: str, text: str, target: DataFrame, size: int = VOCABULARY
-) -> DataFrame:
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                part = batch.slice(a, b - a)
+                texts = Texts.of(part.column(1))
+                words = spans(texts.lower_ascii(), NOT_LETTERS_OR_DIGITS)
+                lengths = np.bincount(words.row, minlength=len(part))
+                held.append((part.column(0), words.hash, lengths))
+                size += len(texts.data)
+                if size >= most:
+                    yield block()
+                    number, size, held = number + 1, 0, []
+        if held:
+            yield block()
+
+    return stage(docs.select(key, text).mapInArrow(run, schema), "text-blocks")
+
+
+def add_up(blocks: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """(block, part, n, counts, new_words): the corpus totals of what each block holds, by
+    ranges of hashes. ``new_words`` sum up to the number of distinct words.
+
+    ``chosen`` has the (block, place) of the target's texts.
+    """
+    bits = max(int(np.ceil(np.log2(max(words, 1) / RANGE_WORDS))), 1)
+
+    names = ["block", "part", "n", "hashes", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+    def send(block: pa.Table, target: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        found, counts = Block.restore(row).counts(target["place"].to_numpy())
+        cuts = np.searchsorted(found, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        rows = [
+            (row["block"], part, b - a, pack(np.diff(found[a:b], prepend=np.uint64(0))), pack(counts[:, a:b].ravel()))
+            for part, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(found)], strict=True))
+            if a < b
+        ]
+        return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+
+    def add(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        hashes = [np.cumsum(unpack(r["hashes"], r["n"], np.uint64), dtype=np.uint64) for r in rows]
+        counts = [unpack(r["counts"], 4 * r["n"], np.int64).reshape(4, -1) for r in rows]
+        found, place = np.unique(np.concatenate(hashes), return_inverse=True)
+        total = np.zeros((4, len(found)), np.int64)
+        cuts = np.cumsum([0, *(r["n"] for r in rows)])
+        places = [place[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        for at, n in zip(places, counts, strict=True):
+            total[:, at] += n  # the hashes of one block are distinct
+        new = [int(np.count_nonzero(found & _ONE)), *[0] * (len(rows) - 1)]
+        back = [pack(total[:, at].ravel()) for at in places]
+        columns = [*(table[c] for c in ("block", "part", "n")), pa.array(back), pa.array(new)]
+        return pa.table(columns, names=["block", "part", "n", "counts", "new_words"])
+
+    packed = blocks.drop("keys").groupBy("block").cogroup(chosen.select("block", "place").groupBy("block"))
+    sent = packed.applyInArrow(send, "block long, part long, n long, hashes binary, counts binary")
+    return stage(
+        sent.groupBy("part").applyInArrow(add, "block long, part long, n long, counts binary, new_words long"), "totals"
+    )
+
+
+def score_documents(docs: DataFrame, key: str, text: str, target: DataFrame) -> DataFrame:
     """(``key``, n_tokens, target_loss, background_loss, score) of every document.
 
     ``target`` has the keys of the documents that make up the target corpus; the background
@@ -142,18 +216,24 @@ def score_documents(
     without words, or null, has zeros; without any target document the target model knows
     nothing and finds every word equally likely.
     """
-    encoded = encode(docs, key, text, fit_vocabulary(docs, text, size))
-    chosen = encoded.join(target.select(key), key, "left_semi")
-    model = DomainModel(*(losses(count_bigrams(df, size)) for df in (chosen, encoded)))
+    blocks = pack_blocks(docs, key, text)
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("keys", "lengths")).alias("place", "x"))
+    texts = texts.select("block", "place", F.col("x.keys").alias(key), F.col("x.lengths").alias("words"))
+    chosen = stage(texts.where("words > 0").join(target.select(key), key, "left_semi").drop(key), "target-texts")
+    size = lambda df: tuple(df.where("words > 0").agg(F.coalesce(F.sum("words"), F.lit(0)), F.count("words")).first())
+    background = size(texts)
+    counted = add_up(blocks, chosen, background[0])
+    totals = Totals(counted.agg(F.sum("new_words")).first()[0] or 0, background, size(chosen))
     kinds = [LongType(), DoubleType(), DoubleType(), DoubleType()]
     names = ["n_tokens", "target_loss", "background_loss", "score"]
+    schema = StructType([docs.schema[key], *map(StructField, names, kinds)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, len(batch), 500):
-                part = batch.slice(a, 500)
-                columns = [part.column(0), *map(pa.array, model.score(part.column(1)))]
-                yield pa.RecordBatch.from_arrays(columns, names=[key, *names])
+    def score(block: pa.Table, parts: pa.Table) -> pa.Table:
+        rows = sorted(parts.to_pylist(), key=lambda r: r["part"])
+        counts = [np.zeros((4, 0), np.int64), *(unpack(r["counts"], 4 * r["n"], np.int64).reshape(4, -1) for r in rows)]
+        found = Block.restore(block.drop_columns("keys").to_pylist()[0]).losses(np.concatenate(counts, 1), totals)
+        keys = block["keys"].combine_chunks().flatten()
+        return pa.table([keys, *map(pa.array, found)], names=[key, *names])
 
-    schema = StructType([docs.schema[key], *map(StructField, names, kinds)])
-    return encoded.select(key, "words").mapInArrow(run, schema)
+    parts = counted.select("block", "part", "n", "counts")
+    return blocks.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, schema)

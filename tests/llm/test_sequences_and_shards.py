@@ -2,9 +2,11 @@
 domain scores."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -129,7 +131,41 @@ def test_target_like_documents_score_lower(spark):
     rows = [(i, text(i % 2)) for i in range(200)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     target = spark.createDataFrame([(i,) for i in range(1, 100, 2)], "doc_id long")
-    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, "doc_id", "text", target, 4).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, "doc_id", "text", target).collect()}
     assert max(found[i].score for i in range(101, 200, 2)) < min(found[i].score for i in range(0, 200, 2))
     assert (found[900].n_tokens, found[900].score, found[901].score) == (0, 0.0, 0.0)
     assert lm_scoring.score_documents(docs.where("false"), "doc_id", "text", target).count() == 0
+
+
+def plain_loss(words, corpus, vocabulary):
+    """Mean loss of a text under a bigram model of ``corpus``, counted in plain Python."""
+    single = Counter(w for text in corpus for w in text)
+    pairs = Counter(p for text in corpus for p in zip([None, *text], text, strict=False))
+    contexts = Counter(before for text in corpus for before in [None, *text][: len(text)])
+    total = sum(single.values()) + vocabulary
+    return sum(
+        -math.log((pairs[a, b] + 20 * (single[b] + 1) / total) / (contexts[a] + 20))
+        for a, b in zip([None, *words], words, strict=False)
+    ) / len(words)
+
+
+def test_every_rare_word_counts_in_scores(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(lm_scoring, "RANGE_WORDS", 1_000)
+    rng = random.Random(8)
+    # 3,000 common words in every document; rare ones tell the topics apart.
+    common = [f"c{i}" for i in range(3000)]
+    texts = {0: common * 3}
+    for i in range(1, 101):
+        texts[i] = rng.choices(common, k=60) + rng.choices([f"t{i % 2}x{k}" for k in range(40)], k=5)
+    texts[101], texts[102] = ["c1", "t0x1", "c2"], ["c1", "t1x1", "c2"]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    chosen = [i for i in range(1, 101) if i % 2]
+    target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs.repartition(3), "doc_id", "text", target).collect()}
+    assert found[102].score < found[101].score
+    vocabulary = len({w for t in texts.values() for w in t})
+    for i, words in texts.items():
+        assert found[i].n_tokens == len(words)
+        assert math.isclose(found[i].target_loss, plain_loss(words, [texts[c] for c in chosen], vocabulary))
+        assert math.isclose(found[i].background_loss, plain_loss(words, list(texts.values()), vocabulary))
