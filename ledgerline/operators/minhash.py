@@ -7,24 +7,25 @@
 3. Banding: the signature is cut into ``bands`` slices; texts agreeing on a whole slice
    share a bucket. A pair of similarity s shares a bucket with probability
    1 - (1 - s^r)^b (r = rows per band): about 0.99 at s = 0.85 for 16 bands of 8.
-4. Candidates: rather than every pair of a bucket, each text is paired with the
-   ``window`` texts before it when the texts of all buckets are laid out in
-   (bucket, rotated signature) order. Texts of a bucket that agree on more of their
-   signature sit next to each other, so a text's closest relatives come first. The layout
-   is a distributed sliding window (no bucket is gathered in one task).
-5. Candidates are ranked by estimated similarity (matching signature positions); the best
-   few per text get their exact Jaccard similarity from a join of shingles, and the best
-   exact partner at or above the threshold is reported.
+4. Search: all texts of a bucket are compared with each other by their exact Jaccard
+   similarity, and each reports its best partner there. Buckets too large for a task are
+   dealt out as pairs of parts, so every pair still meets.
+5. The best of a text's partners over all buckets is reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerline.operators.sequence import sliding_window
 from ledgerline.operators.staging import stage
 
+#: Buckets with more shingles are compared in pairs of parts of about this size.
+GROUP_SHINGLES = 500_000
+
 
 def shingles(df: DataFrame, id_col: str, text_col: str, size: int, step: int) -> DataFrame:
     """Distinct (id, shingle) pairs.
@@ -63,6 +64,45 @@ def signatures(sh: DataFrame, num_hashes: int) -> DataFrame:
     return agg.select("id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"), "n")
 
 
+def closest(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(place of the most similar other set or -1, similarity) for each set of distinct values.
+
+    Only similarities of at least ``threshold`` count; of equal ones the first place wins.
+    """
+    sizes = np.array([len(x) for x in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    values, flat = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+    mine = np.zeros(len(values), np.int32)
+    partner, best = np.full(len(sets), -1), np.zeros(len(sets))
+    # A set more than 1 / threshold times as large can't be similar enough.
+    ends = np.searchsorted(sizes * threshold, sizes + 1e-6, "right")
+    for i, end in enumerate(ends):
+        if end <= i + 1:
+            continue
+        own = flat[begins[i] : begins[i] + sizes[i]]
+        mine[own] = 1
+        last = begins[end - 1] + sizes[end - 1]
+        shared = np.add.reduceat(mine[flat[begins[i + 1] : last]], begins[i + 1 : end] - begins[i + 1])
+        mine[own] = 0
+        similarity = shared / (sizes[i] + sizes[i + 1 : end] - shared)
+        near = np.flatnonzero(similarity >= threshold)
+        if not len(near):
+            continue
+        similarity, a, b = similarity[near], order[i], order[i + 1 + near]
+        for one, other, s in ((b, np.full(len(b), a), similarity), _first_best(a, b, similarity)):
+            better = (s > best[one]) | ((s == best[one]) & ((partner[one] < 0) | (other < partner[one])))
+            partner[one[better]], best[one[better]] = other[better], s[better]
+    return partner, best
+
+
+def _first_best(a: int, b: np.ndarray, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best partner of ``a`` among ``b``, as arrays of one."""
+    top = np.lexsort((b, -similarity))[:1]
+    return np.array([a]), b[top], similarity[top]
+
+
 def near_duplicates(
     df: DataFrame,
     id_col: str,
@@ -72,8 +112,6 @@ def near_duplicates(
     step: int = 2,
     num_hashes: int = 128,
     bands: int = 16,
-    window: int = 8,
-    verify: int = 3,
 ) -> DataFrame:
     """(id, nearest id, exact similarity) for texts whose best found partner has
     similarity of at least ``threshold``. Output columns: ``<id_col>``,
@@ -81,76 +119,32 @@ def near_duplicates(
     rows = num_hashes // bands
     sh = stage(shingles(df, id_col, text_col, shingle, step), "shingles")
     sig = stage(signatures(sh, num_hashes), "signatures")
-
-    def band_key(b: int):
-        return F.xxhash64(F.slice("sig", b * rows + 1, rows))
-
-    def rotated(b: int):
-        return F.concat(F.slice("sig", (b + 1) * rows + 1, num_hashes), F.slice("sig", 1, b * rows))
-
-    banded = sig.select(
-        "id",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(b).alias("band"), band_key(b).alias("bkey"), rotated(b).alias("rot"))
-                    for b in range(bands)
-                ]
-            )
-        ).alias("x"),
-    ).select("id", "x.band", "x.bkey", "x.rot")
-
-    laid_out = sliding_window(
-        banded,
-        order=["bkey", "band", "rot", "id"],
-        preceding=window,
-        aggregates=lambda w: [F.collect_list(F.struct("bkey", "band", "id")).over(w).alias("prev")],
+    sets = sh.groupBy("id").agg(F.collect_set(F.xxhash64("sh")).alias("set"))
+
+    keys = [F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)]
+    banded = sig.select("id", "n", F.explode(F.array(*keys)).alias("key"))
+    sizes = banded.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("total")).where("texts > 1")
+    parts = F.least(F.ceil(F.col("total") / F.lit(GROUP_SHINGLES)), F.col("texts")).cast("int")
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda other: F.xxhash64("key", F.least(other, part), F.greatest(other, part)),
     )
-    pairs_one_way = laid_out.select(
-        F.col("id").alias("a"),
-        F.explode(
-            F.filter(
-                "prev",
-                lambda p: (p["bkey"] == F.col("bkey"))
-                & (p["band"] == F.col("band"))
-                & (p["id"] != F.col("id")),
-            )
-        ).alias("p"),
-    ).select("a", F.col("p.id").alias("b"))
-    pairs = pairs_one_way.unionByName(pairs_one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    pairs = pairs.distinct()
-
-    sa = sig.select(F.col("id").alias("a"), F.col("sig").alias("sa"), F.col("n").alias("na"))
-    sb = sig.select(F.col("id").alias("b"), F.col("sig").alias("sb"), F.col("n").alias("nb"))
-    agree = F.aggregate(
-        F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = pairs.join(sa, "a").join(sb, "b").withColumn("est", agree / F.lit(num_hashes))
-    best_first = Window.partitionBy("a").orderBy(F.desc("est"), F.asc("b"))
-    shortlist = scored.withColumn("_r", F.row_number().over(best_first)).where(F.col("_r") <= verify)
-
-    sh_a = sh.select(F.col("id").alias("a"), "sh")
-    sh_b = sh.select(F.col("id").alias("b"), "sh")
-    inter = (
-        shortlist.select("a", "b")
-        .join(sh_a, "a")
-        .join(sh_b, ["b", "sh"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("inter"))
-    )
-    exact = (
-        shortlist.join(inter, ["a", "b"], "left")
-        .withColumn("inter", F.coalesce("inter", F.lit(0)))
-        .withColumn("similarity", F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter")))
-        .where(F.col("similarity") >= threshold)
-    )
-    best = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("b"))
-    return (
-        exact.withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") == 1)
-        .select(
-            F.col("a").alias(id_col),
-            F.col("b").alias(f"nearest_{id_col}"),
-            F.col("similarity").cast("double"),
-        )
+    grouped = banded.join(sizes, "key").select("id", F.explode(pairs).alias("group")).join(sets, "id")
+
+    kind = sig.schema["id"].dataType
+    schema = StructType([StructField("id", kind), StructField("nearest", kind), StructField("similarity", DoubleType())])
+
+    def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, found = table["id"].combine_chunks(), table["set"].combine_chunks()
+        values, cuts = found.flatten().to_numpy(), np.cumsum([0, *found.value_lengths().to_pylist()])
+        partner, best = closest([values[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], threshold)
+        have = np.flatnonzero(partner >= 0)
+        return pa.table([ids.take(pa.array(have)), ids.take(pa.array(partner[have])), pa.array(best[have])], names=schema.names)
+
+    each = grouped.select("group", "id", "set").groupBy("group").applyInArrow(search, schema)
+    best = each.groupBy("id").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "nearest")).alias("b"))
+    return best.select(
+        F.col("id").alias(id_col), F.col("b.nearest").alias(f"nearest_{id_col}"), (-F.col("b.s")).alias("similarity")
     )

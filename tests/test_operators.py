@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.merge import latest_per_key
+from ledgerline.operators import minhash
 from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
 from ledgerline.operators.topk import top_k_per_group
@@ -104,6 +105,31 @@ def test_near_duplicates_against_brute_force(spark):
         assert b != a and s >= 0.8 and math.isclose(s, exact)
 
 
+def test_closest_partner_in_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "GROUP_SHINGLES", 60_000)
+    rnd = random.Random(5)
+
+    def edited(code, n):
+        code = list(code)
+        for at in rnd.sample(range(len(code)), n):
+            code[at] = rnd.choice("0123456789abcdef".replace(code[at], ""))
+        return "".join(code)
+
+    # Made-up hex "bytecode": variants of one template, each with one closer relative.
+    template = edited("0" * 2000, 2000)
+    codes = []
+    for _ in range(500):
+        base = edited(template, 4)
+        codes += [edited(base, 4), edited(base, 4)]
+    df = spark.createDataFrame(list(enumerate(codes)), "id long, code string")
+    got = {r.id: r.similarity for r in near_duplicates(df, "id", "code").collect()}
+    sets = [{c[p:p + 16] for p in range(0, len(c) - 15, 2)} for c in codes]
+    known = {i: len(sets[i] & sets[i ^ 1]) / len(sets[i] | sets[i ^ 1]) for i in range(len(codes))}
+    need = [i for i in known if known[i] >= 0.85]
+    assert len(need) > 500
+    assert sum(got.get(i, 0) >= known[i] - 1e-9 for i in need) >= 0.99 * len(need)
+
+
 def test_approximate_counts_within_bounds(spark, sf001):
     exact = {r.block_date: r.active_addresses for r in activity.daily_active_addresses(spark, sf001).collect()}
     est = {r.block_date: r.active_addresses_estimate for r in approx.daily_active_addresses_approx(spark, sf001).collect()}
