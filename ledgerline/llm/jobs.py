@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, lm_scoring, packing, quality, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, infill, language, lm_scoring, packing, quality, sharding, simhash, toxicity
 from ledgerline.llm.url_filter import Rule, judge_urls
 
 SHARDS = 40
@@ -114,3 +114,19 @@ def document_groups(spark: SparkSession, source: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, source, "documents"), "doc_id", "text")
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document cut in three for fill-in-the-middle training, as digests of the training
+    text and of the document read back from it."""
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    made = infill.fill_in_middle(docs, "doc_id", "text")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infill.restored("output", "form").cast("binary"), 256).alias("restored_sha256"),
+    )
