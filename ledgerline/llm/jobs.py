@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, infill, language, lm_scoring, packing, quality, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, infill, language, lm_scoring, neighbours, packing, quality, sharding, simhash, toxicity
 from ledgerline.llm.url_filter import Rule, judge_urls
 
 SHARDS = 40
@@ -130,3 +130,11 @@ def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(infill.restored("output", "form").cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all others."""
+    vectors = table(spark, source, "embeddings")
+    index = neighbours.build_index(vectors, "vec_id", "embedding")
+    found = neighbours.nearest(index, vectors.where("vec_id % 50 = 0"), "vec_id", "embedding", 5)
+    return found.select("query_id", "rank", "vec_id", "score")
