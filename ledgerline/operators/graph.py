@@ -165,7 +165,8 @@ def reach_sketches(edges: DataFrame, max_hops: int, lg_k: int = 11) -> DataFrame
     """(src, sketch): an HLL sketch of the nodes that 1..max_hops directed edges lead to."""
     edges = stage(edges, "sketch-edges")
     hubs = stage(hot_keys(edges, ["dst"]), "sketch-hubs")
-    direct = stage(edges.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sketch")), "sketch")
+    name = F.concat(F.lit("."), F.col("dst").cast("string"))  # a sketch skips empty text
+    direct = stage(edges.groupBy("src").agg(F.hll_sketch_agg(name, lg_k).alias("sketch")), "sketch")
     reached = direct
     for _ in range(max_hops - 1):
         behind = reached.select(F.col("src").alias("dst"), "sketch")

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import trim_spaces
@@ -23,6 +23,11 @@ from ledgerline.plans.activity import _address_days, _price_entries, _raw_txs
 from ledgerline.plans.etl import _range, clean_table
 from ledgerline.spec import TRANSACTIONS
 
+def _filled(address: str) -> Column:
+    """Distinct for distinct addresses and never empty: sketches skip empty text."""
+    return F.concat(F.lit("."), F.col(address))
+
+
 # log2 of the hashes a sketch keeps; relative standard error 1 / sqrt(2^k).
 DAILY_LG_K = 14
 GLOBAL_LG_K = 16
@@ -33,7 +38,7 @@ def daily_active_addresses_approx(
 ) -> DataFrame:
     """Per UTC day: estimated distinct active addresses (exact for small days)."""
     rows = _address_days(spark, source, _range(start, end))
-    sketch = F.theta_sketch_agg("address", DAILY_LG_K)
+    sketch = F.theta_sketch_agg(_filled("address"), DAILY_LG_K)
     return rows.groupBy("block_date").agg(
         F.theta_sketch_estimate(sketch).alias("active_addresses_estimate")
     )
@@ -42,7 +47,7 @@ def daily_active_addresses_approx(
 def distinct_senders_approx(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """Estimated distinct sending addresses of the range (exact when small)."""
     txs = clean_table(spark, source, TRANSACTIONS, _range(start, end))
-    sketch = F.theta_sketch_agg("from_address", GLOBAL_LG_K)
+    sketch = F.theta_sketch_agg(_filled("from_address"), GLOBAL_LG_K)
     return txs.agg(F.theta_sketch_estimate(sketch).alias("senders_estimate"))
 
 

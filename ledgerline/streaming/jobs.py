@@ -168,10 +168,15 @@ def contracts_stream_upsert(
         convert("date", F.col("date"), raw.schema["date"].dataType)[0].alias("partition_date"),
     )
     order = CONTRACT_ROWS.fieldNames()
+    started = True
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
         arrived = stage(batch, "contracts-batch")
-        merge_rows(warehouse, CONTRACTS.target, arrived, ["address"], order, prefer_incoming=False)
+        merge_rows(
+            warehouse, CONTRACTS.target, arrived, ["address"], order, prefer_incoming=False, whole=started
+        )
+        started = False  # from now on this stream leaves no address twice
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
     return warehouse.read(spark, CONTRACTS.target, CONTRACT_ROWS)

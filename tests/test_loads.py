@@ -249,6 +249,22 @@ def test_merges_leave_one_row_per_key_after_any_writer(spark, sf001, scratch):
     assert max(Counter(key[0] for key in merged).values()) == 1
 
 
+def test_upsert_merges_keys_that_the_target_repeats(spark, sf001, scratch):
+    wh = Warehouse(root=scratch)
+    days = [r.date for r in spark.read.parquet(table_path(sf001, "chain_blocks")).where(F.col("date").between(*GOOD)).select("date").distinct().orderBy("date").collect()]
+    for _ in range(2):
+        etl.blocks_load(spark, sf001, days[0], days[0], warehouse=wh)
+        etl.contracts_load(spark, sf001, *GOOD, warehouse=wh)
+    loads.blocks_upsert(spark, sf001, days[1], days[1], warehouse=wh)
+    loads.contracts_upsert(spark, sf001, days[1], days[1], warehouse=wh)
+    stored = wh.read(spark, "BLOCKS", ENRICHED_BLOCKS_SCHEMA)
+    keys = rows(stored.select("number", "hash"))
+    loaded = etl.blocks_enrich(spark, sf001, days[0], days[1]).select("number", "hash")
+    assert set(keys) == set(rows(loaded)) and set(keys.values()) == {1}
+    addresses = rows(wh.read(spark, "CONTRACTS", jobs.CONTRACT_ROWS).select("address"))
+    assert set(addresses.values()) == {1}
+
+
 def test_upsert_rewrites_only_days_that_hold_its_keys(spark, scratch):
     # Made-up contracts: a day that is emptied, one that loses a row and one that stays.
     wh = Warehouse(root=f"{scratch}/wh")

@@ -16,6 +16,7 @@ from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
 from ledgerline.operators.topk import top_k_per_group
 from ledgerline.plans import accounts, activity, approx, etl, graph
+from ledgerline.spec import TRANSACTIONS
 
 
 def rows(df):
@@ -142,6 +143,16 @@ def test_approximate_counts_within_bounds(spark, sf001):
     assert approx.distinct_senders_approx(spark, sf001).first()[0] == senders
 
 
+def test_approximate_counts_include_empty_addresses(spark, scratch):
+    # Made-up senders: one that is empty once its spaces are trimmed, and two others.
+    made = [("   ", "2026-01-05"), ("a", "2026-01-05"), ("b", "2026-01-05")]
+    rows = spark.createDataFrame(made, "from_address string, date string")
+    columns = {f.raw: F.lit(None).cast(f.data_type) for f in TRANSACTIONS.fields if f.raw != "from_address"}
+    rows.withColumns(columns).withColumn("block_timestamp", F.lit(1767600000)).write.parquet(f"{scratch}/chain_txs.parquet")
+    assert approx.distinct_senders_approx(spark, scratch).first()[0] == 3
+    assert approx.daily_active_addresses_approx(spark, scratch).first().active_addresses_estimate == 3
+
+
 def test_percentiles_within_rank_error(spark, sf001):
     entries = activity._price_entries(spark, sf001, etl.DateRange())
     prices = {}
