@@ -178,3 +178,53 @@ def reach_sketches(edges: DataFrame, max_hops: int, lg_k: int = 11) -> DataFrame
             "sketch",
         )
     return reached
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles) of every node that has an edge to another one.
+
+    ``edges``: (src, dst), direction and repeats ignored. Each edge points to its node with more
+    neighbours, so no node has more than about the square root of twice the edges going out, hubs
+    included; pairs of these are looked up among the edges.
+    """
+    links = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    links = stage(links.distinct(), "links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    degrees = stage(ends.groupBy("node").agg(F.count("node").alias("neighbours")), "degrees")
+    side = lambda name: degrees.select(F.col("node").alias(name), F.struct("neighbours", "node").alias(f"_{name}"))
+    ranked = links.join(side("a"), "a").join(side("b"), "b")
+    out = stage(ranked.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")), "directed-links")
+    wedges = out.alias("x").join(out.alias("y"), "low").where("x.high < y.high").select(
+        F.col("low.node").alias("node"), F.col("x.high").alias("low"), F.col("y.high").alias("high")
+    )
+    closed = wedges.join(out, ["low", "high"]).select(F.explode(F.array("node", "low.node", "high.node")).alias("node"))
+    counts = closed.groupBy("node").agg(F.count("node").alias("triangles"))
+    return degrees.join(counts, "node", "left").select("node", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """(node, last, steps): where going from node to ``next`` ends, and after how many steps.
+
+    ``links``: (node, next), one row for each node, next null at an end, without circles. Every
+    round doubles how far each node sees, so long chains take few rounds.
+    """
+    state = stage(
+        links.select("node", F.coalesce("next", "node").alias("last"), F.col("next").isNotNull().cast("int").alias("steps")),
+        "chains",
+    )
+    while True:
+        ahead = state.where("steps > 0").select(
+            F.col("node").alias("last"), F.col("last").alias("_last"), F.col("steps").alias("_more")
+        )
+        hubs = stage(hot_keys(state, ["last"]), "chain-hubs")
+        seen = salted_join(state, ahead, ["last"], how="left", spread_by=["node"], hot=hubs)
+        moved = stage(
+            seen.select(
+                "node", F.coalesce("_last", "last").alias("last"),
+                (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"), F.col("_more").isNotNull().alias("_moved"),
+            ),
+            "chains",
+        )
+        state = moved.drop("_moved")
+        if moved.where("_moved").isEmpty():
+            return state

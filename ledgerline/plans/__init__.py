@@ -18,6 +18,8 @@ MODULES = (
     "ledgerline.plans.reconcile",
     "ledgerline.plans.activity",
     "ledgerline.plans.accounts",
+    "ledgerline.plans.timeline",
+    "ledgerline.plans.prepared",
     "ledgerline.plans.contracts",
     "ledgerline.plans.approx",
     "ledgerline.plans.graph",

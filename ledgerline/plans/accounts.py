@@ -225,3 +225,35 @@ def sender_retention_weekly(spark: SparkSession, source: str) -> DataFrame:
     return counts.withColumn("cohort_size", size).withColumn(
         "retention", F.col("senders") / F.col("cohort_size")
     )
+
+
+def gas_usage_cube(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Transactions and gas per UTC day, validator and transaction type, with every subtotal.
+
+    A column that a row doesn't group by is null and has its flag set, which tells it from a real
+    null. Transactions are added up for each block before they meet the blocks, and for each
+    combination of all three columns before the subtotals, so these cost next to nothing.
+    """
+    per_block = (
+        clean_table(spark, source, TRANSACTIONS, _range(start, end))
+        .select("hash", "block_hash", "receipt_gas_used", "transaction_type")
+        .distinct()
+        .groupBy("block_hash", "transaction_type")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("receipt_gas_used"), F.lit(0)).alias("gas"))
+    )
+    blocks = latest_deliveries(
+        spark, source, BLOCKS, DateRange.everything(), ["number", "hash"], BLOCKS.clean_columns
+    )
+    columns = ["block_date", "miner", "transaction_type"]
+    finest = (
+        per_block.join(blocks, per_block["block_hash"] == blocks["hash"])
+        .select(utc_date(F.col("timestamp")).alias("block_date"), "miner", "transaction_type", "n", "gas")
+        .groupBy(*columns)
+        .agg(F.sum("n").alias("n"), F.sum("gas").alias("gas"))
+    )
+    flags = zip(columns, ["all_dates", "all_miners", "all_types"], strict=True)
+    return (
+        finest.cube(*columns)
+        .agg(*[(F.grouping(c) == 1).alias(name) for c, name in flags], F.sum("n").alias("transactions"), F.sum("gas").alias("gas_used"))
+        .where("transactions > 0")  # the grand total of nothing
+    )

@@ -131,3 +131,22 @@ def contract_near_duplicates(
         .dropDuplicates(["code_hash"])
     )
     return near_duplicates(codes, "code_hash", "bytecode", threshold=threshold)
+
+
+#: An instruction with the data that follows it, in hex: 60 to 7f take one to 32 bytes.
+INSTRUCTION = "|".join([f"{0x5f + n:x}(?:..){{0,{n}}}" for n in range(1, 33)] + [".."])
+
+
+def contract_opcode_counts(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """How often each instruction occurs in each distinct bytecode, data between them left out.
+
+    Matching goes from left to right without a gap, so every match begins at an instruction.
+    """
+    codes = clean_table(spark, source, CONTRACTS, _range(start, end)).select("bytecode").where(
+        F.col("bytecode").rlike(r"\A0x[0-9a-fA-F]{2,}\z")
+    )
+    # Equal codes meet by their hash; the code itself is kept once.
+    distinct = codes.groupBy(code_hash(F.col("bytecode")).alias("code_hash")).agg(F.first("bytecode").alias("code"))
+    digits = F.lower(F.substring("code", 3, 2**31 - 1))
+    read = distinct.select("code_hash", F.explode(F.regexp_extract_all(digits, F.lit(INSTRUCTION), F.lit(0))).alias("found"))
+    return read.groupBy("code_hash", F.substring("found", 1, 2).alias("opcode")).agg(F.count("found").alias("occurrences"))

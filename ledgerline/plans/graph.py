@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import trim_spaces
 from ledgerline.operators import graph
+from ledgerline.operators.joins import hot_keys, salted_join
+from ledgerline.operators.staging import stage
 from ledgerline.plans.etl import _range, clean_table
+from ledgerline.sources.raw import read_raw, table_path
 from ledgerline.spec import TRANSACTIONS
 
 
@@ -95,3 +99,46 @@ def funds_reachability_sources(
     return reached.select(
         F.col("src").alias("source"), F.hll_sketch_estimate("sketch").alias("reached")
     )
+
+
+def address_triangles(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Per address: its counterparties, and how many pairs of them deal with each other too.
+
+    ``clustering`` is their share of all such pairs, null for a single counterparty.
+    """
+    txs = _clean_txs(spark, source, start, end)
+    edges = txs.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).dropna()
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return graph.triangles(edges).select(
+        F.col("node").alias("address"), "neighbours", "triangles",
+        F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"),
+    )
+
+
+def wallet_origins(spark: SparkSession, source: str) -> DataFrame:
+    """Who funded each sender before it first sent anything, and where that line begins.
+
+    The funder is the sender of the last transfer of value before then; the origin is reached by
+    going from funder to funder. ``hops`` counts them.
+    """
+    texts = ["hash", "from_address", "to_address"]
+    place = ["block_number", "transaction_index"]
+    raw = read_raw(spark, table_path(source, TRANSACTIONS.raw_table), None, [*texts, *place, "value", "receipt_status"])
+    txs = raw.select(*[trim_spaces(F.col(c)).alias(c) for c in texts], F.struct(*place).alias("at"), "value", "receipt_status")
+    starts = stage(txs.groupBy("from_address").agg(F.min("at").alias("start")), "first-sent")
+    moved = (F.col("value") > 0) & ~F.isnan("value") & F.coalesce(F.col("receipt_status") != 0, F.lit(True))
+    transfers = txs.where(moved & F.col("to_address").isNotNull()).select(
+        F.col("to_address").alias("address"), "at", "hash", F.col("from_address").alias("funder")
+    )
+    hubs = stage(hot_keys(transfers, ["address"]), "funded-hubs")
+    early = salted_join(
+        transfers, starts.withColumnRenamed("from_address", "address"), ["address"], spread_by=["hash"], hot=hubs
+    ).where("at < start")
+    funders = early.groupBy("address").agg(F.max(F.struct("at", "hash", "funder")).alias("last"))
+    links = starts.join(funders, F.col("from_address") == F.col("address"), "left").select(
+        F.col("from_address").alias("node"), F.col("last.funder").alias("next")
+    )
+    links = stage(links, "funders")
+    return graph.chain_ends(links).join(links, "node").select(
+        F.col("node").alias("from_address"), F.col("next").alias("funder"), F.col("last").alias("origin"), F.col("steps").alias("hops")
+    )

@@ -44,11 +44,15 @@ def landing_pattern(root: str, table: str) -> str:
 
 
 def raw_stream(
-    spark: SparkSession, root: str, table: str, date_range: DateRange | None, max_files: int
+    spark: SparkSession, root: str, table: str, date_range: DateRange | None, max_files: int | None = None
 ) -> DataFrame:
+    """A raw table's files as they arrive, at most ``max_files`` in a batch if given."""
     pattern = landing_pattern(root, table)
     schema = spark.read.parquet(pattern).schema
-    df = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    df = reader.parquet(pattern)
     return df if date_range is None else df.where(in_range(df, date_range))
 
 
@@ -100,7 +104,7 @@ def _stream_load(spark, source, spec, name, start, end, warehouse, checkpoint, m
 
 def blocks_stream_load(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Continuously clean, enrich and append arriving blocks to BLOCKS; rule breakers go to
     BLOCKS_QUARANTINE with the rules they break. Returns BLOCKS."""
@@ -110,7 +114,7 @@ def blocks_stream_load(
 
 def transactions_stream_load(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Continuously clean and append arriving transactions to TRANSACTIONS; repeats of the
     14 load columns (any delivery date) are dropped. Returns TRANSACTIONS."""
@@ -156,7 +160,7 @@ CONTRACT_ROWS = T.StructType(
 
 def contracts_stream_upsert(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Continuously merge arriving contracts into CONTRACTS by address, the latest
     delivery date winning whatever the arrival order. Returns CONTRACTS."""
@@ -194,7 +198,7 @@ def _replace_each_batch(result: DataFrame, warehouse: Warehouse, table: str):
 
 def hourly_gas_stream(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Keep HOURLY_GAS (per UTC hour: blocks, gas used, utilisation, average base fee)
     up to date as blocks arrive; late blocks update their hour."""
@@ -208,7 +212,7 @@ def hourly_gas_stream(
 
 def rule_counts_stream(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Keep BLOCK_RULE_COUNTS (per partition date: rows and rule violations) up to date
     from the block stream, ignoring exact repeats of earlier raw rows."""
@@ -235,7 +239,7 @@ RECEIVER_TOTALS = T.StructType(
 
 def receiver_totals_stream(
     spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None,
-    checkpoint: str | None = None, max_files: int = 1, available_now: bool = True,
+    checkpoint: str | None = None, max_files: int | None = None, available_now: bool = True,
 ) -> DataFrame:
     """Keep RECEIVER_TOTALS (per receiver: transactions, failures, value) up to date;
     an entry repeated in a later batch counts once."""
