@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.clean import enrich
 from ledgerline.operators.quality import broken_rules
+from ledgerline.operators.staging import scratch_path, stage
 from ledgerline.plans.etl import _range, _warehouse, clean_table
-from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.sinks.merge import of_days, rewrite_days, same_key
+from ledgerline.sinks.warehouse import DAY, LOAD, Warehouse, in_layout
 from ledgerline.sources.raw import read_raw, table_path
-from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange
+from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange, TableSpec
 
 ALL = DateRange.everything()
 
@@ -200,22 +203,9 @@ def warehouse_reconcile(
     Reads the warehouse only.
     """
     warehouse = _warehouse(spark, warehouse)
-    date_range = _range(start, end)
     reports = []
     for spec in (BLOCKS, TRANSACTIONS, CONTRACTS):
-        rows = enrich(clean_table(spark, source, spec, date_range), spec)
-        expected = rows.where(F.size(broken_rules(spec)) == 0) if spec.rules else rows
-        held = warehouse.read(spark, spec.target, rows.schema)
-        if spec.keep_date:
-            in_range = F.col("partition_date").between(
-                F.lit(date_range.start), F.lit(date_range.end)
-            )
-            held = held.where(in_range)
-        sides = expected.select("*", F.lit(1).alias("_expected"), F.lit(0).alias("_held"))
-        both = sides.unionByName(held.select("*", F.lit(0).alias("_expected"), F.lit(1).alias("_held")))
-        copies = both.groupBy(*rows.columns).agg(
-            F.sum("_expected").alias("e"), F.sum("_held").alias("h")
-        )
+        copies = _copies(spark, source, spec, _range(start, end), warehouse)
 
         def total(c):
             return F.coalesce(F.sum(c), F.lit(0))
@@ -229,3 +219,83 @@ def warehouse_reconcile(
             ).select(F.lit(spec.name).alias("table_name"), "*")
         )
     return reduce(DataFrame.unionByName, reports)
+
+
+def _copies(
+    spark: SparkSession, source: str, spec: TableSpec, date_range: DateRange, warehouse: Warehouse
+) -> DataFrame:
+    """Each distinct row with how often a load of the range leaves it (e) and the table holds it (h)."""
+    rows = enrich(clean_table(spark, source, spec, date_range), spec)
+    expected = rows.where(F.size(broken_rules(spec)) == 0) if spec.rules else rows
+    held = warehouse.read(spark, spec.target, rows.schema)
+    if spec.keep_date:
+        in_range = F.col("partition_date").between(F.lit(date_range.start), F.lit(date_range.end))
+        held = held.where(in_range)
+    sides = expected.select("*", F.lit(1).alias("_expected"), F.lit(0).alias("_held"))
+    both = sides.unionByName(held.select("*", F.lit(0).alias("_expected"), F.lit(1).alias("_held")))
+    return both.groupBy(*rows.columns).agg(F.sum("_expected").alias("e"), F.sum("_held").alias("h"))
+
+
+PENDING = T.StructType().add("path", "string").add("days", T.ArrayType(T.DateType()))
+
+
+def warehouse_repair(
+    spark: SparkSession, source: str, start=None, end=None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Leave every expected row in its warehouse table as often as a load of the range would.
+
+    Appends missing copies and removes surplus ones; rows that the range doesn't explain stay.
+    Only delivery days that hold surplus copies are rewritten. What they will hold is written
+    first and noted in a table, so a run that was stopped in between is completed by the next.
+    """
+    warehouse = _warehouse(spark, warehouse)
+    reports = []
+    for spec in (BLOCKS, TRANSACTIONS, CONTRACTS):
+        _complete_repair(spark, spec, warehouse)
+        copies = _copies(spark, source, spec, _range(start, end), warehouse).where("e > 0")
+        columns = copies.columns[:-2]
+        expected = copies.agg(F.coalesce(F.sum("e"), F.lit(0))).first()[0]
+        wrong = stage(copies.where("e != h"), "repair")
+        counts = wrong.agg(
+            F.coalesce(F.sum(F.greatest(F.col("e") - F.col("h"), F.lit(0))), F.lit(0)),
+            F.coalesce(F.sum(F.greatest(F.col("h") - F.col("e"), F.lit(0))), F.lit(0)),
+        ).first()
+        reports.append((spec.name, expected, *counts))
+        if counts[1]:
+            _remove_surplus(spark, spec, warehouse, wrong.where("h > e").select(*columns, "e"))
+        if counts[0]:
+            times = F.explode(F.sequence(F.lit(1), F.col("e") - F.col("h")))
+            warehouse.append(wrong.where("e > h").select(*columns, times.alias("_n")).drop("_n"), spec.target)
+    return spark.createDataFrame(reports, "table_name string, expected_rows long, appended_rows long, removed_rows long")
+
+
+def _remove_surplus(spark: SparkSession, spec: TableSpec, warehouse: Warehouse, surplus: DataFrame) -> None:
+    """Keep ``e`` copies of each row of ``surplus``, those of the earliest delivery days."""
+    columns = surplus.columns[:-1]
+    layout = in_layout(surplus.drop("e")).schema
+    stored = warehouse.read(spark, spec.target, layout).alias("s")
+    matching = same_key("s", "w", columns)
+    # Counting copies first keeps a row that is held very often in one small group.
+    held = stored.join(surplus.alias("w"), matching).groupBy(*[F.col(f"s.{c}") for c in layout.names], "w.e").count()
+    before = Window.partitionBy(*columns).orderBy(DAY, LOAD).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("e") - F.coalesce(F.sum("count").over(before), F.lit(0))
+    held = stage(held.withColumn("keep", F.greatest(F.least(left, "count"), F.lit(0))), "repair-copies")
+    days = [r[0] for r in held.where("keep < count").select(DAY).distinct().collect()]  # bounded by the calendar
+    others = stored.where(of_days(days)).join(surplus.alias("w"), matching, "left_anti")
+    again = held.where(of_days(days) & (F.col("keep") > 0)).withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("keep"))))
+    path = scratch_path(spark, "repair-days")
+    others.unionByName(again.select(*layout.names)).write.parquet(path)
+    note = spark.createDataFrame([(path, days)], PENDING).coalesce(1)
+    warehouse.overwrite_table(note, _pending(spec))
+    _complete_repair(spark, spec, warehouse)
+
+
+def _pending(spec: TableSpec) -> str:
+    return f"_{spec.target}_PENDING_REPAIR"
+
+
+def _complete_repair(spark: SparkSession, spec: TableSpec, warehouse: Warehouse) -> None:
+    """Put the noted rows in place of the days they belong to, then drop the note."""
+    for note in warehouse.read(spark, _pending(spec), PENDING).collect():  # one row or none
+        rewrite_days(warehouse, spec.target, spark.read.parquet(note.path), note.days)
+        warehouse.overwrite_table(spark.createDataFrame([], PENDING), _pending(spec))

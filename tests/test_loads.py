@@ -14,9 +14,9 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 from ledgerline.operators.quality import GateError
 from ledgerline.plans import etl, loads, reconcile
 from ledgerline.plans.loads import LEDGER_SCHEMA
-from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.sinks.warehouse import Warehouse, in_layout
 from ledgerline.sources.raw import read_raw, table_path
-from ledgerline.spec import BLOCKS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS
+from ledgerline.spec import BLOCKS, CONTRACTS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS
 from ledgerline.streaming import jobs
 
 # Delivery days of the sf0.01 tables whose rows pass every rule.
@@ -336,6 +336,40 @@ def test_contract_days_load_once_and_reconcile(spark, sf001, scratch):
         assert contracts[2] == 0 and contracts[1] == sum(expected.values())
 
 
+def test_repair_appends_missing_rows_and_removes_surplus_copies(spark, sf001, scratch, monkeypatch):
+    wh = Warehouse(root=scratch)
+    first = reconcile.warehouse_repair(spark, sf001, *GOOD, warehouse=wh).collect()
+    assert all(r.appended_rows == r.expected_rows > 0 and r.removed_rows == 0 for r in first)
+    tables = {"BLOCKS": ENRICHED_BLOCKS_SCHEMA, "TRANSACTIONS": TRANSACTIONS.clean_schema, "CONTRACTS": CONTRACTS.clean_schema}
+    contents = lambda: {t: rows(wh.read(spark, t, schema)) for t, schema in tables.items()}
+    whole = contents()
+    # Rows of another range stay; a load in another way leaves surplus copies on dated days.
+    etl.blocks_load(spark, sf001, "2026-01-13", "2026-01-13", warehouse=wh)
+    etl.transactions_load(spark, sf001, "2026-01-13", "2026-01-13", warehouse=wh)
+    more = contents()
+    loads.contracts_load_restart(spark, sf001, *GOOD, warehouse=wh)
+    loads.transactions_load_restart(spark, sf001, *GOOD, warehouse=wh)
+    etl.blocks_load(spark, sf001, *GOOD, warehouse=wh)
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(reconcile, "rewrite_days", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            reconcile.warehouse_repair(spark, sf001, *GOOD, warehouse=wh)
+    # Half of a rewritten table is lost with the run; the note brings it back.
+    wh.empty_day(spark, "BLOCKS", dt.date(2026, 1, 6), in_layout(wh.read(spark, "BLOCKS", ENRICHED_BLOCKS_SCHEMA)).schema)
+    reconcile.warehouse_repair(spark, sf001, *GOOD, warehouse=wh)
+    after = contents()
+    assert after["BLOCKS"] == more["BLOCKS"]
+    for table in tables:
+        assert all(after[table][r] == n for r, n in whole[table].items())
+        assert set(after[table]) == set(more[table])
+    again = reconcile.warehouse_repair(spark, sf001, *GOOD, warehouse=wh).collect()
+    assert all(r.appended_rows == r.removed_rows == 0 for r in again) and contents() == after
+
+
 def recorded_source():
     """A connector without a path that writes what it was asked to do into a file."""
 
