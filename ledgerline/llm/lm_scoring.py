@@ -106,19 +106,35 @@ class Block:
         last = [places[ends], places[ends[chosen[ends]]]]
         return found, np.array([count(places, pair), count(places[chosen], pair[chosen]), *map(count, last)])
 
-    def losses(self, counts: np.ndarray, totals: Totals) -> list[np.ndarray]:
-        """(words, mean target loss, mean background loss, their difference) of each text."""
+    def losses(self, counts: np.ndarray, totals: Totals, target: np.ndarray) -> list[np.ndarray]:
+        """(words, mean target loss, mean background loss, their difference) of each text.
+
+        Models don't know the text that they score: its own counts are taken out of them.
+        """
         _, word, pair = self.entries()
         row = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        own_word, own_pair = within_text(row, self.ids), within_text(row, pair)
+        last = np.repeat(self.ids[np.cumsum(self.lengths) - 1], self.lengths) if len(row) else self.ids
+        own_context = np.roll(own_word - (self.ids == last), 1)
+        own_context[self.begins()] = 1
+        chosen = np.isin(np.arange(len(self.lengths)), target)
         means = []
-        for k, (words, texts) in enumerate([totals.background, totals.target]):
-            share = (counts[k][word] + 1.0) / (words + totals.vocabulary)
+        for k, ((words, texts), known) in enumerate([(totals.background, np.ones_like(chosen)), (totals.target, chosen)]):
+            known = known[row]
+            left = words - known * self.lengths[row]
+            share = (counts[k][word][self.ids] - known * own_word + 1.0) / (left + totals.vocabulary)
             context = np.roll((counts[k] - counts[k + 2])[word][self.ids], 1)
             context[self.begins()] = texts
-            loss = -np.log((counts[k][pair] + PRIOR * share[self.ids]) / (context + PRIOR))
+            loss = -np.log((counts[k][pair] - known * own_pair + PRIOR * share) / (context - known * own_context + PRIOR))
             means.append(np.bincount(row, loss, len(self.lengths)) / np.maximum(self.lengths, 1))
-        background, target = means
-        return [self.lengths, target, background, target - background]
+        background, target_loss = means
+        return [self.lengths, target_loss, background, target_loss - background]
+
+
+def within_text(row: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How often each id occurs in its own row."""
+    _, place, count = np.unique((row << 32) | ids, return_inverse=True, return_counts=True)
+    return count[place]
 
 
 @dataclass
@@ -212,7 +228,8 @@ def score_documents(docs: DataFrame, key: str, text: str, target: DataFrame) ->
     """(``key``, n_tokens, target_loss, background_loss, score) of every document.
 
     ``target`` has the keys of the documents that make up the target corpus; the background
-    is all of them. Losses are means per word and ``score`` is their difference. A text
+    is all of them. Losses are means per word and ``score`` is their difference. No text is scored
+    by what it adds to a model itself, so texts in and outside the target compare fairly. A text
     without words, or null, has zeros; without any target document the target model knows
     nothing and finds every word equally likely.
     """
@@ -230,10 +247,13 @@ def score_documents(docs: DataFrame, key: str, text: str, target: DataFrame) ->
 
     def score(block: pa.Table, parts: pa.Table) -> pa.Table:
         rows = sorted(parts.to_pylist(), key=lambda r: r["part"])
+        places = np.array(rows.pop(0)["places"] if rows and rows[0]["part"] < 0 else [], np.int64)
         counts = [np.zeros((4, 0), np.int64), *(unpack(r["counts"], 4 * r["n"], np.int64).reshape(4, -1) for r in rows)]
-        found = Block.restore(block.drop_columns("keys").to_pylist()[0]).losses(np.concatenate(counts, 1), totals)
+        found = Block.restore(block.drop_columns("keys").to_pylist()[0]).losses(np.concatenate(counts, 1), totals, places)
         keys = block["keys"].combine_chunks().flatten()
         return pa.table([keys, *map(pa.array, found)], names=[key, *names])
 
-    parts = counted.select("block", "part", "n", "counts")
+    # A block's texts that belong to the target come as one more part.
+    members = chosen.groupBy("block").agg(F.collect_list("place").alias("places")).withColumn("part", F.lit(-1).cast("long"))
+    parts = counted.select("block", "part", "n", "counts").unionByName(members, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, schema)

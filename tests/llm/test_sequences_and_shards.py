@@ -166,6 +166,17 @@ def test_every_rare_word_counts_in_scores(spark, monkeypatch):
     assert found[102].score < found[101].score
     vocabulary = len({w for t in texts.values() for w in t})
     for i, words in texts.items():
+        others = {k: t for k, t in texts.items() if k != i}  # no text is scored by itself
         assert found[i].n_tokens == len(words)
-        assert math.isclose(found[i].target_loss, plain_loss(words, [texts[c] for c in chosen], vocabulary))
-        assert math.isclose(found[i].background_loss, plain_loss(words, list(texts.values()), vocabulary))
+        assert math.isclose(found[i].target_loss, plain_loss(words, [others[c] for c in chosen if c != i], vocabulary))
+        assert math.isclose(found[i].background_loss, plain_loss(words, list(others.values()), vocabulary))
+
+
+def test_texts_in_and_outside_the_target_score_alike(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=80))) for i in range(400)], "doc_id long, text string")
+    target = docs.where("doc_id % 2 = 0").select("doc_id")
+    scores = [r.score for r in lm_scoring.score_documents(docs, "doc_id", "text", target).orderBy("doc_id").collect()]
+    lower = sum(a < b for a in scores[::2] for b in scores[1::2]) / 200**2
+    assert 0.4 < lower < 0.6
