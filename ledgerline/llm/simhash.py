@@ -189,10 +189,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest key.
+    """One row of each group of near duplicates: with the smallest key, and of equal keys any one.
 
-    Of rows that repeat a key, all or none stay.
+    Rows are told apart by key and text, so texts that share a key don't go or stay together.
     """
-    groups = near_duplicates(df.select(key, text), key, text)
-    extra = groups.where(F.col("component_id") != F.col(key)).select(key)
-    return df.join(extra, key, "left_anti").select(*df.columns)
+    row = F.struct(F.col(key), F.xxhash64(text).alias("_text"))  # its nulls equal each other
+    prints = stage(with_fingerprint(df.select(key, text, row.alias("_row")), text, [key, "_row"]), "fingerprints")
+    groups = prints.join(components(prints, key), "fingerprint")
+    first = groups.groupBy("component").agg(F.min("_row").alias("_first"))
+    extra = groups.join(first, "component").where("_row != _first").select("_row").distinct()
+    kept = df.withColumn("_row", row).join(extra, "_row", "left_anti")
+    if not prints.groupBy("_row").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row"])
+    return kept.select(*df.columns)

@@ -56,6 +56,13 @@ def test_one_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.where("false"), "doc_id", "text").count() == 0
 
 
+def test_texts_that_share_a_key_are_told_apart(spark):
+    a, b = "first text of a few words", "and another one with other words"
+    rows = [(5, a), (5, b), (3, b), (7, a), (7, a), (9, "a third text that comes twice"), (9, "a third text that comes twice")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "id long, text string"), "id", "text")
+    assert sorted(tuple(r) for r in kept.collect()) == [(3, b), (5, a), rows[-1]]
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     """Fingerprints one bit apart form a long chain, whatever the size of a part."""
     monkeypatch.setattr(simhash, "GROUP_ROWS", 20)
@@ -97,13 +104,48 @@ def test_passages_whole_and_rearranged(spark):
     assert nothing.count() == len(texts)
 
 
-def test_tiles_never_overlap():
+def test_items_that_share_a_line_and_repeat_words(spark):
+    rng = random.Random(4)
+    line = "answer the question with one of these four choices"  # made up, as are all other texts
+    rest = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(3000)]
+    items = [(i, f"{line} {r}") for i, r in enumerate(rest)] + [(9000, "same " * 400), (9001, "日本語の文章はここにあります")]
+    texts = [line, f"x {line} y {rest[7]}", "same " * 32_000, f"{rest[8][:70]} cut", "前に、日本語の文章。はここにあります。後", rest[9], rest[9]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = decontamination.find_passages(docs, "id", "text", spark.createDataFrame(items, "id long, text string"), "id", "text")
+    assert found.columns[:2] == ["id", "benchmark_id"]
+    assert sorted((r[0], r[1]) for r in found.collect()) == [(1, 7), (2, 9000), (4, 9001), (5, 9), (6, 9)]
+
+
+def plain_tiles(a, b, least):
+    """Marks the longest common run that is free on both sides, the earliest first."""
+    free_a, free_b, found = [True] * len(a), [True] * len(b), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and free_a[i + n] and free_b[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return found
+        found.append((i, j, n))
+        free_a[i : i + n] = free_b[j : j + n] = [False] * n
+
+
+def test_tiles_equal_a_plain_tiling():
     rng = random.Random(3)
-    for _ in range(50):
-        a, b = (np.array(rng.choices(range(2), k=30)) for _ in range(2))
-        pairs = [(i, j) for i in range(28) for j in range(28) if (a[i : i + 3] == b[j : j + 3]).all()]
-        found = decontamination.tiles(*(np.array(x, int) for x in zip(*pairs)), 3)
-        assert all((a[p : p + n] == b[t : t + n]).all() for p, t, n in found)
-        for side in (0, 1):
-            used = [x[side] + k for x in found for k in range(x[2])]
-            assert len(used) == len(set(used))
+    for kinds in (1, 2, 2, 3, 5) * 20:
+        a, b = (rng.choices(range(kinds), k=rng.choice([2, 20, 30])) for _ in range(2))
+        seeds = [np.array([hash(tuple(x[i : i + 3])) for i in range(len(x) - 2)], np.int64) for x in (a, b)]
+        assert decontamination.tiles(np.arange(len(seeds[0])), *seeds, 3) == plain_tiles(a, b, 3)
+
+
+def test_every_document_that_covers_an_item_holds_a_rare_seed():
+    rng = random.Random(5)
+    for _ in range(300):
+        counts = np.array(rng.choices([0, 1, 5, 90], k=rng.randrange(1, 40)))
+        chosen = decontamination.rare_seeds(counts, 5, 0.6)
+        covered = {i + k for i in np.flatnonzero(~chosen) for k in range(5)}
+        assert chosen.any() and len(covered) < 0.6 * (len(counts) + 4)
