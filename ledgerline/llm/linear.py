@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.grams import slices
 
-#: Texts longer than this many characters are scored, but not used for training.
-MAX_TRAINING_CHARS = 1_000_000
+#: Most characters of all texts of a training sample together.
+SAMPLE_CHARS = 400_000_000
 
 #: Bytes of text whose features are taken at once; finding them takes over 100 times as much
 #: memory.
@@ -29,11 +29,13 @@ Features = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int,
+    sample_chars: int = SAMPLE_CHARS,
 ) -> tuple[pa.Array, np.ndarray, dict]:
     """(texts, their labels, rows of each label in all) of a sample.
 
-    It has about ``per_class`` texts for each label (all, if there are fewer).
+    It has about ``per_class`` texts for each label (all, if there are fewer). A text longer than
+    an equal share of ``sample_chars`` isn't learnt from, so the driver never holds much more.
 
     Rows are picked by a hash of their key, so the sample is the same on every run and at
     every partitioning. Only the picked keys are broadcast; no text is shuffled. Null labels
@@ -45,13 +47,14 @@ def labelled_texts(
     total = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     if not total:
         return pa.array([], pa.string()), np.array([]), total
+    longest = sample_chars // sum(min(n, per_class) for n in total.values())
     rate = F.create_map(*[F.lit(x) for k, n in total.items() for x in (k, min(per_class / n, 1.0))])
     place = F.pmod(F.xxhash64(F.col("_key"), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Within each label from 0 to 1, so that every stretch of the sample has all labels.
     picked = known.withColumn("_place", place / rate[F.col("_label")]).where(F.col("_place") <= 1)
     rows = (
         docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        .where(F.length("_text") <= MAX_TRAINING_CHARS)
+        .where(F.length("_text") <= longest)
         .join(F.broadcast(picked), "_key")
         .select("_text", "_label", "_place")
         .toArrow()

@@ -114,3 +114,13 @@ def test_calibration_brings_odds_back():
     for low in (0.1, 0.4, 0.7):
         near = (p > low) & (p < low + 0.2)
         assert abs(p[near].mean() - truth[near].mean()) < 0.08
+
+
+def test_training_samples_are_bounded_in_characters(spark):
+    # Made-up texts: nine short ones and a very long one.
+    rows = [(i, "word " * (100_000 if i == 3 else 10), i % 2) for i in range(10)]
+    docs = spark.createDataFrame(rows, "id long, text string, label int")
+    every, *_ = linear.labelled_texts(docs, docs, "id", "text", "label", 100)
+    short, truth, total = linear.labelled_texts(docs, docs, "id", "text", "label", 100, sample_chars=5_000)
+    assert len(every) == 10 and len(short) == len(truth) == 9 and total == {0: 5, 1: 5}
+    assert sum(map(len, short.to_pylist())) <= 5_000
