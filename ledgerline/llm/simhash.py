@@ -196,9 +196,8 @@ def drop_near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
     row = F.struct(F.col(key), F.xxhash64(text).alias("_text"))  # its nulls equal each other
     prints = stage(with_fingerprint(df.select(key, text, row.alias("_row")), text, [key, "_row"]), "fingerprints")
     groups = prints.join(components(prints, key), "fingerprint")
-    first = groups.groupBy("component").agg(F.min("_row").alias("_first"))
-    extra = groups.join(first, "component").where("_row != _first").select("_row").distinct()
-    kept = df.withColumn("_row", row).join(extra, "_row", "left_anti")
+    first = groups.groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
+    kept = df.withColumn("_row", row).join(first, "_row", "left_semi")
     if not prints.groupBy("_row").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["_row"])
     return kept.select(*df.columns)
