@@ -57,25 +57,22 @@ def read_raw(
     return df
 
 
-def _require_columns(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Raise :class:`GateError` when the raw table lacks a column that the load reads."""
-    missing = sorted(set(spec.raw_columns) - set(read_raw(spark, path).columns))
-    if missing:
-        message = f"{spec.name} raw table is missing columns {missing}"
-        raise GateError(spec.name, "missing_columns", None, message)
-
-
 def extract(
     spark: SparkSession,
     root: str,
     spec: TableSpec,
     date_range: DateRange | None = None,
 ) -> DataFrame:
-    """Raw rows of ``spec``'s table in range, with exactly the load's raw columns."""
-    date_range = date_range or DateRange()
-    path = table_path(root, spec.raw_table)
-    _require_columns(spark, path, spec)
-    return read_raw(spark, path, date_range, spec.raw_columns)
+    """Raw rows of ``spec``'s table in range, with exactly the load's raw columns.
+
+    Raises :class:`GateError` when the raw table lacks one of them.
+    """
+    df = read_raw(spark, table_path(root, spec.raw_table), None)
+    missing = sorted(set(spec.raw_columns) - set(df.columns))
+    if missing:
+        message = f"{spec.name} raw table is missing columns {missing}"
+        raise GateError(spec.name, "missing_columns", None, message)
+    return df.where(in_range(df, date_range or DateRange())).select(*spec.raw_columns)
 
 
 def extract_with_date(
