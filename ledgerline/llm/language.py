@@ -3,23 +3,25 @@ character n-grams.
 
 N-grams of two and three letters run over the text in lower case, with everything that is no
 letter reduced to a word boundary; they are hashed into a fixed number of features, weighted by
-their share of the text and their rarity in the training sample. Training is
+their share of the text and their rarity among all texts that may be learnt from. Training is
 follow-the-regularised-leader with an elastic-net penalty; a temperature fitted on held-out
 rows calibrates the probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerline.llm import linear
-from ledgerline.llm.grams import Texts, buckets, character_grams, characters, map_texts
+from ledgerline.llm.grams import Texts, buckets, character_grams, characters, map_texts, slices
 
 FEATURE_BITS = 17
 N_FEATURES = (1 << FEATURE_BITS) + 1
@@ -64,17 +66,43 @@ class LanguageModel:
         return named.tolist(), score
 
 
+def feature_rarity(docs: DataFrame, text: str) -> np.ndarray:
+    """The inverse document frequency of each feature, counted over all non-null texts.
+
+    Each task sends one row for each feature it met, so the counts stay small at any size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holding = np.zeros(N_FEATURES, np.int64)
+        for batch in batches:
+            column = batch.column(0)
+            for begin, end in slices(column):
+                row, feature, _ = features(column.slice(begin, end - begin))
+                pair = np.unique((row.astype(np.int64) << 32) | feature.astype(np.int64))
+                holding += np.bincount(pair & 0xFFFFFFFF, minlength=N_FEATURES)
+                holding[0] += end - begin
+        met = np.flatnonzero(holding)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(holding[met])], names=["feature", "texts"])
+
+    texts = docs.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull())
+    counted = texts.mapInArrow(count, "feature long, texts long").groupBy("feature").agg(F.sum("texts").alias("texts"))
+    found = counted.toArrow()
+    holding = np.zeros(N_FEATURES)
+    holding[found["feature"].to_numpy()] = found["texts"].to_numpy()
+    return 1.0 + np.log((1 + holding[0]) / (1 + holding))
+
+
 def fit(docs: DataFrame, key: str, text: str, label: str, per_class: int = 1500) -> LanguageModel:
-    """Learn the non-null values of ``label`` from about ``per_class`` texts of each."""
+    """Learn the non-null values of ``label`` from about ``per_class`` texts of each.
+
+    How rare a feature is comes from all texts with such a value.
+    """
     texts, truth, _ = linear.labelled_texts(docs, docs, key, text, label, per_class)
     languages = sorted(set(truth.tolist()))
     if len(languages) < 2:
         return LanguageModel(languages, linear.Linear(np.zeros((1, 1 << FEATURE_BITS))).compact())
-    rows = linear.examples(texts, features)
-    present = np.bincount(np.concatenate([ids for ids, _ in rows]), minlength=N_FEATURES)
-    rarity = 1.0 + np.log((1 + len(rows)) / (1 + present))
-    rarity[0] = 1.0
-    rows = [(ids, values * rarity[ids]) for ids, values in rows]
+    rarity = feature_rarity(docs.where(F.col(label).isNotNull()), text)
+    rows = [(ids, values * rarity[ids]) for ids, values in linear.examples(texts, features)]
     target = (truth[:, None] == np.array(languages)).astype(float)
     cut = max(len(rows) * 4 // 5, 1)
     settings = {"rate": 0.5, "l1": 0.05, "l2": 0.05, "epochs": 2}
