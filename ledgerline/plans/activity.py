@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import trim_spaces
 from ledgerline.functions.time import utc_date, utc_date_of_epoch, utc_hour_start
 from ledgerline.operators.sequence import sliding_window
+from ledgerline.operators.staging import stage
 from ledgerline.operators.topk import top_k, top_k_per_group
 from ledgerline.plans.etl import _range, clean_table
 from ledgerline.sources.raw import read_raw, table_path
@@ -354,22 +355,34 @@ def _price_entries(spark: SparkSession, source: str, date_range: DateRange) -> D
 def gas_price_median_daily(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """Exact lower median gas price per UTC day (value at position ceil(n/2)).
 
-    Prices are first counted per (day, price), then each day's distinct prices are
-    scanned in order with a running count; only distinct prices per day are ordered.
+    Prices are counted per day, then per range of prices within a quarter of a percent of each
+    other. Only the range that holds a day's median is ranked price by price.
     """
+    price_range = F.when(F.col("gas_price") > 0, F.floor(F.log2("gas_price") * 256)).otherwise(-1)
     counts = (
         _price_entries(spark, source, _range(start, end))
         .groupBy("block_date", "gas_price")
         .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("prices", price_range)
     )
+    counts = stage(counts, "prices")
     day = Window.partitionBy("block_date")
-    upto = day.orderBy("gas_price").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("n", F.sum("c").over(day)).withColumn("cum", F.sum("c").over(upto))
-    return (
-        ranked.where(F.col("cum") >= F.ceil(F.col("n") / 2))
-        .groupBy("block_date")
-        .agg(F.first("n").alias("transactions"), F.min("gas_price").alias("median_gas_price"))
-        .select("block_date", F.col("transactions").cast("long"), "median_gas_price")
+    before = lambda order: F.coalesce(
+        F.sum("c").over(day.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    half = F.ceil(F.col("n") / 2)
+    ranges = counts.groupBy("block_date", "prices").agg(F.sum("c").alias("c"))
+    middle = (
+        ranges.select("*", F.sum("c").over(day).alias("n"), before("prices").alias("below"))
+        .where((F.col("below") < half) & (F.col("below") + F.col("c") >= half))
+        .select("block_date", "prices", "n", "below")
+    )
+    # One row for each day.
+    ranked = counts.join(F.broadcast(middle), ["block_date", "prices"]).withColumn(
+        "below", F.col("below") + before("gas_price")
+    )
+    return ranked.where((F.col("below") < half) & (F.col("below") + F.col("c") >= half)).select(
+        "block_date", F.col("n").alias("transactions"), F.col("gas_price").alias("median_gas_price")
     )
 
 

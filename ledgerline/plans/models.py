@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import trim_spaces
 from ledgerline.functions.time import utc_date_of_epoch
-from ledgerline.operators.joins import salted_join
+from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.sequence import sliding_window
+from ledgerline.operators.staging import stage
 from ledgerline.plans.activity import distinct_blocks, hourly_gas
 from ledgerline.sources.raw import read_raw, table_path
 from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange
@@ -125,6 +126,8 @@ def tx_failure_model(
         .distinct()
         .withColumn("failed", (F.col("receipt_status") == 0).cast("double"))
     )
+    rows = stage(rows, "receipts")
+    hot = stage(hot_keys(rows, ["to_address"]), "busy-receivers")
     train = rows.where(F.col("block_timestamp") < cutoff)
     score = rows.where(F.col("block_timestamp") >= cutoff)
     prior = train.agg(F.avg("failed")).first()[0] or 0.0
@@ -138,7 +141,7 @@ def tx_failure_model(
             ((F.sum("failed") + F.lit(10.0 * prior)) / (F.count(F.lit(1)) + F.lit(10.0))).alias("recv_rate"),
         )
         return (
-            salted_join(df, history, ["to_address"], "left")
+            salted_join(df, history, ["to_address"], hot, "left")
             .select(
                 "*",
                 F.log1p(F.coalesce(F.col("gas"), F.lit(0)).cast("double")).alias("f_gas"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -70,13 +69,15 @@ def spark_rows(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def assert_same(df, source: str, sql: str):
-    cols, rows = duck(source, sql)
-    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
-    got = sorted(spark_rows(df), key=_sort_key)
-    want = sorted((tuple(norm(x) for x in r) for r in rows), key=_sort_key)
-    if Counter(map(_sort_key, got)) == Counter(map(_sort_key, want)):
-        return
+def assert_rows(got: list[tuple], want: list[tuple]):
+    """Equal multisets of rows, floats up to rounding."""
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+def assert_same(df, source: str, sql: str):
+    cols, rows = duck(source, sql)
+    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
+    assert_rows(spark_rows(df), [tuple(norm(x) for x in r) for r in rows])

@@ -4,10 +4,11 @@ restarts, upserts, quarantine and the all-text feed."""
 import datetime as dt
 import glob
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from conftest import DATA_DIR
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
@@ -16,7 +17,7 @@ from ledgerline.plans import etl, loads, reconcile
 from ledgerline.plans.loads import LEDGER_SCHEMA
 from ledgerline.sinks.warehouse import Warehouse, in_layout
 from ledgerline.sources.raw import read_raw, table_path
-from ledgerline.spec import BLOCKS, CONTRACTS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS
+from ledgerline.spec import BLOCKS, CONTRACTS, ENRICHED_BLOCKS_SCHEMA, TRANSACTIONS, DateRange
 from ledgerline.streaming import jobs
 
 # Delivery days of the sf0.01 tables whose rows pass every rule.
@@ -409,3 +410,24 @@ def test_connectors_get_the_table_name_and_only_the_tables_columns(spark, sf001,
         written = json.load(f)
     expected = {"table": "TRANSACTIONS", "columns": TRANSACTIONS.clean_columns, "rows": out.count()}
     assert written == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_and_export_disagree_where_all_pairs_say_so(spark, folder):
+    source = str(DATA_DIR / folder)
+    columns = ["number", "hash"] + [f"string({c}) as {c}" for c in loads.RECONCILED[:-1]]
+    columns.append("string(unix_seconds(timestamp)) as timestamp")
+    feed = loads.feed_converted(loads.feed_rows(spark, source, None)).where("size(parse_errors) = 0")
+    chain = defaultdict(list)
+    for r in etl.clean_table(spark, source, BLOCKS, DateRange.everything()).selectExpr(*columns).collect():
+        chain[r.number, r.hash].append(r)
+    pairs = defaultdict(set)
+    for f in feed.selectExpr(*columns).collect():
+        for c in chain[f.number, f.hash]:
+            for name in loads.RECONCILED:
+                if f[name] != c[name]:
+                    pairs[f.number, f.hash, name].add((f[name], c[name]))
+    nulls_first = lambda pair: [(v is not None, v or "") for v in pair]
+    want = {(*key, *min(found, key=nulls_first)) for key, found in pairs.items()}
+    got = [tuple(r) for r in loads.block_feed_reconcile(spark, source).collect()]
+    assert want and len(got) == len(want) and set(got) == want

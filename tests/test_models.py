@@ -44,5 +44,7 @@ def test_base_fee_forecast_covers_later_hours_and_the_next(spark, sf001):
     assert all(r.window_start >= dt.datetime(2026, 1, 25) for r in rows)
     future = [r for r in rows if r.avg_base_fee is None]
     assert len(future) == 1 and future[0].window_start == max(r.window_start for r in rows)
-    errors = [abs(r.forecast_avg_base_fee - r.avg_base_fee) / r.avg_base_fee for r in rows if r.avg_base_fee]
-    assert sum(errors) / len(errors) < 1.0
+    known = sorted((r for r in rows if r.avg_base_fee), key=lambda r: r.window_start)
+    forecast = [abs(r.forecast_avg_base_fee - r.avg_base_fee) for r in known[1:]]
+    repeated = [abs(a.avg_base_fee - b.avg_base_fee) for a, b in zip(known, known[1:])]
+    assert sum(forecast) < sum(repeated)

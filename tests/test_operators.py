@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.merge import latest_per_key
-from ledgerline.operators import minhash
+from ledgerline.operators import joins, minhash
 from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
 from ledgerline.operators.topk import top_k_per_group
@@ -54,8 +54,19 @@ def test_salted_join_equals_plain_join(spark):
     assert [r.k for r in hot.collect()] == ["hot"]
     for how in ("inner", "left"):
         plain = rows(big.join(small, "k", how).select("k", "i", "x"))
-        assert rows(salted_join(big, small, ["k"], how, salts=8).select("k", "i", "x")) == plain
-        assert rows(salted_join(big, small, ["k"], how, salts=8, hot=hot).select("k", "i", "x")) == plain
+        assert rows(salted_join(big, small, ["k"], hot, how).select("k", "i", "x")) == plain
+
+
+def test_busier_keys_get_more_salts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    busy = spark.range(3000).selectExpr("if(id % 3 = 0, null, if(id % 3 = 1, 'a', 'b' || id % 2)) as k", "id as i")
+    hot = hot_keys(busy, ["k"], max_hot=10)
+    assert {r.k: r._salts for r in hot.collect()} == {None: 20, "a": 20, "b0": 16, "b1": 16}
+    names = spark.createDataFrame([("a", 1), ("b1", 2), ("b1", 3), (None, 4)], "k string, x int")
+    for how in ("inner", "left"):
+        assert rows(salted_join(busy, names, ["k"], hot, how).select("k", "i", "x")) == rows(
+            busy.join(names, "k", how).select("k", "i", "x")
+        )
 
 
 def test_latest_per_key_ties_and_nulls(spark):

@@ -6,6 +6,8 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
+from compare import assert_rows, spark_rows
 from pyspark.sql import functions as F
 
 from ledgerline.plans import activity, etl, loads
@@ -31,21 +33,56 @@ def split_files(spark, source, table, folder, parts):
     return files
 
 
-def test_block_stream_restart_equals_batch(spark, sf001, scratch):
-    landing, wh, ck = f"{scratch}/landing", Warehouse(root=f"{scratch}/wh"), f"{scratch}/ck"
-    files = split_files(spark, sf001, "chain_blocks", scratch, 4)
+def accepted(job):
+    """The rows of a quarantining load that break no rule."""
+    return lambda *args, **kw: job(*args, **kw).where(F.size("broken_rules") == 0).drop("broken_rules")
+
+
+def receiver_totals(spark, source, warehouse):
+    return activity.receiver_daily_volume(spark, source).groupBy("to_address").agg(
+        F.sum("transactions"), F.sum("failed"), F.sum("total_value")
+    )
+
+
+def without_warehouse(job):
+    return lambda spark, source, warehouse: job(spark, source)
+
+
+RESTARTED = {
+    "chain_blocks": [
+        (jobs.blocks_stream_load, accepted(etl.blocks_quarantine)),
+        (jobs.hourly_gas_stream, without_warehouse(activity.hourly_gas_usage)),
+        (jobs.rule_counts_stream, without_warehouse(etl.blocks_rule_counts_by_day)),
+    ],
+    "chain_txs": [
+        (jobs.transactions_stream_load, accepted(etl.transactions_quarantine)),
+        (jobs.receiver_totals_stream, receiver_totals),
+    ],
+    "chain_contracts": [(jobs.contracts_stream_upsert, loads.contracts_upsert)],
+}
+
+
+@pytest.mark.parametrize("table", RESTARTED)
+def test_restarted_streams_equal_batch(spark, sf001, scratch, table):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    files = split_files(spark, sf001, table, scratch, 4)
     # The first file is delivered twice: its rows repeat rows of an earlier batch.
     files.append(files[0])
-    for i, f in enumerate(files[:2]):
-        os.makedirs(landing, exist_ok=True)
-        shutil.copy(f, f"{landing}/chain_blocks-{i:03d}.parquet")
-    jobs.blocks_stream_load(spark, landing, warehouse=wh, checkpoint=ck)
-    # Stopped; more files arrive; restarted from the same checkpoint.
-    for i, f in enumerate(files[2:], start=2):
-        shutil.copy(f, f"{landing}/chain_blocks-{i:03d}.parquet")
-    out = jobs.blocks_stream_load(spark, landing, warehouse=wh, checkpoint=ck)
-    expected = etl.blocks_quarantine(spark, sf001, warehouse=Warehouse(root=f"{scratch}/wh2"))
-    assert rows(out) == rows(expected.where(F.size("broken_rules") == 0).drop("broken_rules"))
+    steps = [files[:2], files[2:]]
+    arrived = 0
+    for step in steps:
+        for file in step:
+            shutil.copy(file, f"{landing}/{table}-{arrived:03d}.parquet")
+            arrived += 1
+        # Each job stops when it has read all files, and goes on from its checkpoint.
+        out = [
+            job(spark, landing, warehouse=Warehouse(root=f"{scratch}/wh{i}"), checkpoint=f"{scratch}/ck{i}")
+            for i, (job, _) in enumerate(RESTARTED[table])
+        ]
+    for i, (_, batch) in enumerate(RESTARTED[table]):
+        expected = batch(spark, sf001, warehouse=Warehouse(root=f"{scratch}/batch{i}"))
+        assert_rows(spark_rows(out[i]), spark_rows(expected))
 
 
 def test_stream_statistics_equal_batch(spark, sf001, scratch):
