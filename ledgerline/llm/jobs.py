@@ -93,7 +93,8 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Counts and verdict of the quality rules and classifier for every document."""
     docs = table(spark, source, "documents")
     model = quality.fit(docs, table(spark, source, "labels"), "doc_id", "text", "quality")
-    return quality.judge(docs, "text", ["doc_id"], model)
+    judged = quality.judge(docs, "text", ["doc_id"], model)
+    return judged.select(*[c for c in judged.columns if c != "score"], "score")
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
