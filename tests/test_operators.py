@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import Window
@@ -14,6 +15,7 @@ from ledgerline.operators.merge import latest_per_key
 from ledgerline.operators import joins, minhash
 from ledgerline.operators.minhash import near_duplicates
 from ledgerline.operators.sequence import sliding_window
+from ledgerline.operators.staging import scratch_root
 from ledgerline.operators.topk import top_k_per_group
 from ledgerline.plans import accounts, activity, approx, etl, graph
 from ledgerline.spec import TRANSACTIONS
@@ -142,6 +144,18 @@ def test_closest_partner_in_a_large_family(spark, monkeypatch):
     assert sum(got.get(i, 0) >= known[i] - 1e-9 for i in need) >= 0.99 * len(need)
 
 
+def test_long_codes_are_not_written_out_as_substrings(spark):
+    rnd = random.Random(7)
+    # Made-up hex "bytecode": two long variants of each template.
+    templates = ["".join(rnd.choice("0123456789abcdef") for _ in range(20_000)) for _ in range(30)]
+    codes = [t + end for t in templates for end in ("00", "11")]
+    held = lambda: sum(f.stat().st_size for f in Path(scratch_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = held()
+    found = near_duplicates(spark.createDataFrame(list(enumerate(codes)), "id long, code string"), "id", "code")
+    assert found.count() == 60
+    assert held() - before < 2 * sum(map(len, codes))
+
+
 def test_approximate_counts_within_bounds(spark, sf001):
     exact = {r.block_date: r.active_addresses for r in activity.daily_active_addresses(spark, sf001).collect()}
     est = {r.block_date: r.active_addresses_estimate for r in approx.daily_active_addresses_approx(spark, sf001).collect()}
