@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.graph import pagerank
 from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.merge import latest_per_key
 from ledgerline.operators import joins, minhash
@@ -294,3 +295,12 @@ def test_enclosed_transactions_with_several_places_count_once(spark, scratch):
     got = {(r.from_address, r.first_index, r.last_index, r.enclosed)
            for r in accounts.sandwich_candidates(spark, scratch).collect()}
     assert got == {("a", 0, 4, 2), ("b", 1, 5, 2)}
+
+
+def test_ranks_settle_as_soon_as_nothing_moves(spark):
+    nodes = spark.createDataFrame([(n,) for n in "abcd"], "node string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 3.0), ("b", "d", 1.0)], "src string, dst string, weight double")
+    got = {r.node: r.rank for r in pagerank(nodes, edges, max_iterations=5).collect()}
+    b = 1 + 0.85
+    sums = {"a": 1, "b": b, "c": 1 + 0.85 * b * 0.75, "d": 1 + 0.85 * b * 0.25}
+    assert all(math.isclose(got[n], s / sum(sums.values())) for n, s in sums.items())
