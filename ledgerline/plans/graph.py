@@ -15,7 +15,9 @@ from ledgerline.spec import TRANSACTIONS
 
 
 def _clean_txs(spark: SparkSession, source: str, start, end) -> DataFrame:
-    return clean_table(spark, source, TRANSACTIONS, _range(start, end))
+    """Clean transactions, repeats included: every job here keeps distinct pairs or entries, which
+    takes a shuffle of a few columns instead of whole rows."""
+    return clean_table(spark, source, TRANSACTIONS, _range(start, end), dedup="none")
 
 
 def _nodes(txs: DataFrame) -> DataFrame:

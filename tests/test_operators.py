@@ -304,3 +304,9 @@ def test_ranks_settle_as_soon_as_nothing_moves(spark):
     b = 1 + 0.85
     sums = {"a": 1, "b": b, "c": 1 + 0.85 * b * 0.75, "d": 1 + 0.85 * b * 0.25}
     assert all(math.isclose(got[n], s / sum(sums.values())) for n, s in sums.items())
+
+
+def test_addresses_are_found_without_shuffling_whole_rows(spark, sf001):
+    nodes = graph._nodes(graph._clean_txs(spark, sf001, None, None))
+    plan = nodes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
