@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.clean import enrich
+from ledgerline.operators.clean import converted_columns, enrich
 from ledgerline.operators.quality import broken_rules
 from ledgerline.operators.staging import scratch_path, stage
 from ledgerline.plans.etl import _range, _warehouse, clean_table
 from ledgerline.sinks.merge import of_days, rewrite_days, same_key
 from ledgerline.sinks.warehouse import DAY, LOAD, Warehouse, in_layout
-from ledgerline.sources.raw import read_raw, table_path
+from ledgerline.sources.raw import extract, read_raw, table_path
 from ledgerline.spec import BLOCKS, CONTRACTS, TRANSACTIONS, DateRange, TableSpec
 
 ALL = DateRange.everything()
@@ -224,16 +224,31 @@ def warehouse_reconcile(
 def _copies(
     spark: SparkSession, source: str, spec: TableSpec, date_range: DateRange, warehouse: Warehouse
 ) -> DataFrame:
-    """Each distinct row with how often a load of the range leaves it (e) and the table holds it (h)."""
-    rows = enrich(clean_table(spark, source, spec, date_range), spec)
+    """Each distinct row with how often a load of the range leaves it (e) and the table holds it (h).
+
+    A load keeps distinct raw rows, so a clean row is left once for each different raw row that it
+    comes from. Counting these by what the conversion took away needs a single shuffle of the rows.
+    """
+    raw = extract(spark, source, spec, date_range)
+    same_type = lambda f: raw.schema[f.raw].dataType == spec.clean_schema[f.name].dataType
+    taken = [
+        F.nullif(F.col(f.raw), value) if same_type(f) else F.col(f.raw)
+        for f, value in zip(spec.fields, converted_columns(raw, spec, strict=False), strict=True)
+    ]
+    taken = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(taken)])
+    rows = enrich(raw.select(*converted_columns(raw, spec), taken.alias("_taken")), spec)
     expected = rows.where(F.size(broken_rules(spec)) == 0) if spec.rules else rows
+    kind = rows.schema["_taken"].dataType
+    rows = rows.drop("_taken")
     held = warehouse.read(spark, spec.target, rows.schema)
     if spec.keep_date:
         in_range = F.col("partition_date").between(F.lit(date_range.start), F.lit(date_range.end))
         held = held.where(in_range)
-    sides = expected.select("*", F.lit(1).alias("_expected"), F.lit(0).alias("_held"))
-    both = sides.unionByName(held.select("*", F.lit(0).alias("_expected"), F.lit(1).alias("_held")))
-    return both.groupBy(*rows.columns).agg(F.sum("_expected").alias("e"), F.sum("_held").alias("h"))
+    sides = expected.select("*", F.lit(0).alias("_held"))
+    both = sides.unionByName(held.select("*", F.lit(None).cast(kind).alias("_taken"), F.lit(1).alias("_held")))
+    # Spark compares doubles in a normal form, so only the other columns can place rows for both counts.
+    places = [c for c, kind in rows.dtypes if kind != "double"]
+    return both.repartition(*places).groupBy(*rows.columns).agg(F.count_distinct("_taken").alias("e"), F.sum("_held").alias("h"))
 
 
 PENDING = T.StructType().add("path", "string").add("days", T.ArrayType(T.DateType()))
@@ -254,9 +269,10 @@ def warehouse_repair(
         _complete_repair(spark, spec, warehouse)
         copies = _copies(spark, source, spec, _range(start, end), warehouse).where("e > 0")
         columns = copies.columns[:-2]
-        expected = copies.agg(F.coalesce(F.sum("e"), F.lit(0))).first()[0]
-        wrong = stage(copies.where("e != h"), "repair")
-        counts = wrong.agg(
+        # Of a row that is held as often as it should be, only the counts are kept.
+        wrong = stage(copies.select(*[F.when(F.col("e") != F.col("h"), F.col(c)).alias(c) for c in columns], "e", "h"), "repair")
+        expected, *counts = wrong.agg(
+            F.coalesce(F.sum("e"), F.lit(0)),
             F.coalesce(F.sum(F.greatest(F.col("e") - F.col("h"), F.lit(0))), F.lit(0)),
             F.coalesce(F.sum(F.greatest(F.col("h") - F.col("e"), F.lit(0))), F.lit(0)),
         ).first()
@@ -265,7 +281,8 @@ def warehouse_repair(
             _remove_surplus(spark, spec, warehouse, wrong.where("h > e").select(*columns, "e"))
         if counts[0]:
             times = F.explode(F.sequence(F.lit(1), F.col("e") - F.col("h")))
-            warehouse.append(wrong.where("e > h").select(*columns, times.alias("_n")).drop("_n"), spec.target)
+            missing = wrong.where("e > h").select(*columns, times.alias("_n")).drop("_n")
+            warehouse.append(missing, spec.target, gather=DAY in columns)
     return spark.createDataFrame(reports, "table_name string, expected_rows long, appended_rows long, removed_rows long")
 
 

@@ -431,3 +431,12 @@ def test_feed_and_export_disagree_where_all_pairs_say_so(spark, folder):
     want = {(*key, *min(found, key=nulls_first)) for key, found in pairs.items()}
     got = [tuple(r) for r in loads.block_feed_reconcile(spark, source).collect()]
     assert want and len(got) == len(want) and set(got) == want
+
+
+def test_copies_are_counted_with_one_shuffle_of_the_rows(spark, scratch):
+    # Made-up contracts: two raw rows become the same clean row, and one raw row comes twice.
+    made = [("2026-01-05", a, "0x60") for a in ("a", "a ", "a", "b", None)]
+    spark.createDataFrame(made, "date string, address string, bytecode string").write.parquet(f"{scratch}/chain_contracts.parquet")
+    copies = reconcile._copies(spark, scratch, CONTRACTS, DateRange(), Warehouse(root=f"{scratch}/wh"))
+    assert {(r.address, r.e, r.h) for r in copies.collect()} == {("a", 2, 0), ("b", 1, 0), (None, 1, 0)}
+    assert copies._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
