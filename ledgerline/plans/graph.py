@@ -78,7 +78,7 @@ def funds_reachability(
 
     Without explicit sources, every address that sends value is traced.
     """
-    edges = _value_edges(_clean_txs(spark, source, start, end))
+    edges = stage(_value_edges(_clean_txs(spark, source, start, end)), "value-edges")
     if sources is None:
         starts = edges.select(F.col("src").alias("source")).distinct()
     else:

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators import graph as operators_graph
 from ledgerline.operators.graph import pagerank
 from ledgerline.operators.joins import hot_keys, salted_join
 from ledgerline.operators.merge import latest_per_key
@@ -278,6 +279,15 @@ def test_reachability_against_brute_force(spark, sf001):
     assert got == want
 
 
+def test_reached_pairs_are_kept_as_numbers(spark, monkeypatch):
+    kept, stage = {}, operators_graph.stage
+    monkeypatch.setattr(operators_graph, "stage", lambda df, label: kept.setdefault(label, df.dtypes) and stage(df, label))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e")], "src string, dst string")
+    found = operators_graph.reachable_within(spark.createDataFrame([("a",), ("x",)], "source string"), edges, 3)
+    assert {tuple(r) for r in found.collect()} == {("a", "b", 1), ("a", "c", 2), ("a", "a", 3), ("a", "d", 3)}
+    assert all(kind != "string" for label in ("reach", "reach-all") for _, kind in kept[label])
+
+
 def test_reach_estimates_are_close_for_every_source(spark, sf001):
     exact = Counter(r.source for r in graph.funds_reachability(spark, sf001).collect())
     estimates = {r.source: r.reached for r in graph.funds_reachability_sources(spark, sf001).collect()}
