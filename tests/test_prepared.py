@@ -47,6 +47,13 @@ def test_few_files_hold_a_sender_or_a_moment(spark, sf001, scratch, files):
             assert opened <= 3 * math.sqrt(files) + 2 * n / len(rows) * files
 
 
+def test_only_short_keys_are_put_in_order(spark, sf001, scratch, monkeypatch):
+    ordered, with_positions = [], prepared.with_positions
+    monkeypatch.setattr(prepared, "with_positions", lambda df, order: ordered.append(df.columns) or with_positions(df, order))
+    prepared.transactions_clustered(spark, sf001, files=4, warehouse=Warehouse(root=scratch))
+    assert ordered and all(set(c) <= {"block_timestamp", "from_address", "_row", "_slab"} for c in ordered)
+
+
 def instructions(code):
     """Counts of a plain decoder."""
     data, at, found = bytes.fromhex(code[2 : len(code) - len(code) % 2]), 0, Counter()
