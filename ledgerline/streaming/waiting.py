@@ -127,6 +127,15 @@ class Numbers:
                 self.lasts[i] = self.firsts[i + 1] - 1
                 self._close(i)
 
+    def take(self, sent: set[tuple[int, int]], patience: int) -> Iterator[tuple[int, int, int]]:
+        """Deliver (day, number) pairs day by day; gives what :meth:`advance` gives on the way."""
+        for day, number in sorted(sent):
+            if self.day < day:
+                yield from self.advance(day, patience)
+                self.day = day
+            if number >= 0:
+                self.deliver(number)
+
     def next_day(self, patience: int) -> int | None:
         """The day after whose end something happens if nothing arrives."""
         gaps = self.opened[:-1]
@@ -148,7 +157,7 @@ def nonce_gap_alarms_stream(
     sent = raw.select(
         trim_spaces(F.col("from_address")).alias("from_address"), F.coalesce("nonce", F.lit(-1)).alias("nonce"),
         _midnight(raw).alias("at"),
-    ).withWatermark("at", "12 hours")
+    ).withWatermark("at", "12 hours").withColumn("day", F.coalesce((F.unix_seconds("at") / SECONDS_PER_DAY).cast("long"), F.lit(-1)))
     names = ["from_address", "first_missing", "last_missing", "opened"]
 
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -156,21 +165,20 @@ def nonce_gap_alarms_stream(
         found = []
         if not state.hasTimedOut:
             # A day's numbers can come in any order; only days do not.
-            days = pd.concat([b.assign(day=b["at"].astype("datetime64[s]").astype("int64") // SECONDS_PER_DAY)[["day", "nonce"]].drop_duplicates() for b in batches])
-            for day, rows in days.drop_duplicates().groupby("day"):
-                if numbers.day < day:
-                    found += numbers.advance(day, patience)
-                    numbers.day = int(day)
-                for number in sorted(rows.loc[rows["nonce"] >= 0, "nonce"].tolist()):
-                    numbers.deliver(number)
+            # Most senders have few rows, for which plain sets are much faster than frames.
+            sent = set()
+            for batch in batches:
+                sent.update(zip(batch["day"].tolist(), batch["nonce"].tolist(), strict=True))
+            found += numbers.take(sent, patience)
         clock = state.getCurrentWatermarkMs()
         if clock > 0:
             found += numbers.advance(clock // DAY_MS + 1, patience)
         state.update((numbers.firsts, numbers.lasts, numbers.opened, numbers.day))
         if (due := numbers.next_day(patience)) is not None:
             state.setTimeoutTimestamp(due * DAY_MS)
-        rows = [(key[0], first, last, pd.Timestamp(day, unit="D").date()) for first, last, day in found]
-        yield pd.DataFrame(rows, columns=names)
+        if found:
+            rows = [(key[0], first, last, pd.Timestamp(day, unit="D").date()) for first, last, day in found]
+            yield pd.DataFrame(rows, columns=names)
 
     kept = T.StructType()
     for name in ("firsts", "lasts", "opened"):

@@ -103,6 +103,13 @@ def test_gaps_of_one_sender_in_any_order():
         assert {("s", *f) for f in found} == alarms(rows, 2)
 
 
+def test_a_batch_of_many_days_is_taken_day_by_day():
+    pick = random.Random(7)
+    for _ in range(300):
+        sent = {(pick.randrange(12), pick.randrange(-1, 25)) for _ in range(pick.randrange(1, 30))}
+        assert {("s", *f) for f in Numbers().take(sent, 2)} == alarms([("s", n, d) for d, n in sent], 2)
+
+
 def test_alarms_are_raised_once(spark, scratch):
     # Made-up senders: random gaps, one gap of billions, and rows without a number.
     pick = random.Random(8)
