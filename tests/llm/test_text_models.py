@@ -3,6 +3,7 @@ rows that the models did not see, and odd input. All texts are made up for the t
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,22 @@ def test_quality_of_unseen_texts(spark):
     assert {r.doc_id for r in quality.drop_poor(docs, "text", model).collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_quality_takes_little_memory_on_long_columns(spark):
+    class Measured(quality.QualityModel):
+        def judge(self, texts):
+            tracemalloc.start()
+            found = super().judge(texts)
+            megabytes = tracemalloc.get_traced_memory()[1] / 1e6
+            tracemalloc.stop()
+            return found | {"score": np.full(len(texts), megabytes), "kept": np.full(len(texts), megabytes < 100)}
+
+    nothing = linear.Linear(np.zeros((1, quality.N_FEATURES))).compact()
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id", "repeat(concat('word', id, ' '), 500) AS text")
+    found = quality.judge(docs, "text", ["id"], Measured(nothing, 1.0, 0.0)).agg({"score": "max"}).first()[0]
+    assert 0 < found < 100
+    assert quality.drop_poor(docs, "text", Measured(nothing, 1.0, 0.0)).count() == 1000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words", None, None)]])
 def test_models_without_labels(spark, rows):
     docs = sample(spark, rows)
